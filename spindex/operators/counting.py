@@ -7,6 +7,11 @@ whole table in one task, so instants are split on calendar levels (day,
 second of day, microsecond of second): each level is a running sum inside a
 parent bucket whose size is bounded by the calendar, never by the data.  Data
 is pre-aggregated per bucket before any window runs.
+
+All counts can be taken within groups (``group`` columns present on both
+sides): e.g. the rows matched by one query signature, counted at the
+``as_of`` of every request carrying that signature, without ever pairing a
+request with a row.
 """
 
 from __future__ import annotations
@@ -24,43 +29,137 @@ def _levels(ts: Column) -> list[Column]:
 
 
 def count_before(values: DataFrame, value_col: str, probes: DataFrame, probe_col: str,
-                 inclusive: bool) -> DataFrame:
-    """(probe_col, n): number of ``values`` rows with value <= t (inclusive) or < t.
+                 inclusive: bool, group: list[str] | None = None) -> DataFrame:
+    """(*group, probe_col, n): values of the same group with value <= t (inclusive) or < t.
 
-    ``probes`` is reduced to its distinct instants first; NULL values never count.
+    ``probes`` is reduced to distinct (group, instant) first; NULL values never count.
     """
-    vals = values.where(F.col(value_col).isNotNull()).select(F.col(value_col).alias("v"))
-    ts = probes.where(F.col(probe_col).isNotNull()).select(F.col(probe_col).alias("t")).distinct()
-    v_lv = _levels(F.col("v"))
-    t_lv = _levels(F.col("t"))
-    total = None
+    group = list(group or [])
+    vals = values.where(F.col(value_col).isNotNull()).select(*group, F.col(value_col).alias("_v"))
+    ts = (probes.where(F.col(probe_col).isNotNull())
+          .select(*group, F.col(probe_col).alias("_t")).distinct())
+    v_lv = _levels(F.col("_v"))
+    t_lv = _levels(F.col("_t"))
     parents = [None, 0, 1]
+    total = None
     for i in range(3):
         p = parents[i]
-        keys_v = [v_lv[i].alias("k")] + ([v_lv[p].alias("parent")] if p is not None else [F.lit(0).alias("parent")])
-        data = vals.groupBy(*keys_v).agg(F.count(F.lit(1)).alias("c"))
-        # At the finest level ties are decided by the comparison; coarser levels count strictly lower buckets.
-        data_first = (i == 2 and inclusive)
-        data = data.select("parent", "k", "c", F.lit(0 if data_first else 1).alias("tie"),
-                           F.lit(None).cast("timestamp").alias("t"))
-        probe_rows = ts.select(
-            (t_lv[p] if p is not None else F.lit(0)).alias("parent"), t_lv[i].alias("k"),
-            F.lit(0).cast("bigint").alias("c"), F.lit(1 if data_first else 0).alias("tie"), "t")
-        both = data.unionByName(probe_rows)
-        w = (Window.partitionBy("parent").orderBy("k", "tie")
+        v_parent = v_lv[p] if p is not None else F.lit(0)
+        t_parent = t_lv[p] if p is not None else F.lit(0)
+        # Coarse levels count strictly lower buckets; at the finest level ties
+        # are decided by the comparison (data first when inclusive).
+        data_first = i == 2 and inclusive
+        data = (vals.groupBy(*group, v_parent.alias("_p"), v_lv[i].alias("_k"))
+                .agg(F.count(F.lit(1)).alias("_c"))
+                .select(*group, "_p", "_k", "_c", F.lit(0 if data_first else 1).alias("_tie"),
+                        F.lit(None).cast("timestamp").alias("_t")))
+        probe_rows = ts.select(*group, t_parent.alias("_p"), t_lv[i].alias("_k"),
+                               F.lit(0).cast("bigint").alias("_c"),
+                               F.lit(1 if data_first else 0).alias("_tie"), "_t")
+        w = (Window.partitionBy(*group, "_p").orderBy("_k", "_tie")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        level = (both.withColumn("n", F.sum("c").over(w))
-                 .where(F.col("t").isNotNull()).select("t", F.col("n").alias(f"n{i}")))
-        total = level if total is None else total.join(level, "t")
-    return total.select(F.col("t").alias(probe_col),
-                        (F.col("n0") + F.col("n1") + F.col("n2")).cast("bigint").alias("n"))
+        level = (data.unionByName(probe_rows)
+                 .withColumn(f"_n{i}", F.sum("_c").over(w))
+                 .where(F.col("_t").isNotNull())
+                 .select(*group, "_t", f"_n{i}"))
+        total = level if total is None else total.join(level, [*group, "_t"])
+    return total.select(*group, F.col("_t").alias(probe_col),
+                        (F.col("_n0") + F.col("_n1") + F.col("_n2")).cast("bigint").alias("n"))
 
 
-def visible_counts(index: DataFrame, probes: DataFrame, probe_col: str = "as_of") -> DataFrame:
-    """(probe_col, visible): rows with effective <= t <= expires, NULL dates never visible."""
-    live = index.where(F.col("effective").isNotNull() & F.col("expires").isNotNull()
+def live_rows(index: DataFrame) -> DataFrame:
+    """Rows that can ever be visible: both dates set and effective <= expires."""
+    return index.where(F.col("effective").isNotNull() & F.col("expires").isNotNull()
                        & (F.col("effective") <= F.col("expires")))
-    started = count_before(live, "effective", probes, probe_col, inclusive=True)
-    ended = count_before(live, "expires", probes, probe_col, inclusive=False)
-    return (started.join(ended.withColumnRenamed("n", "gone"), probe_col)
-            .select(probe_col, (F.col("n") - F.col("gone")).alias("visible")))
+
+
+def visible_counts(index: DataFrame, probes: DataFrame, probe_col: str = "as_of",
+                   group: list[str] | None = None) -> DataFrame:
+    """(*group, probe_col, visible): rows with effective <= t <= expires per group."""
+    group = list(group or [])
+    live = live_rows(index)
+    started = count_before(live, "effective", probes, probe_col, True, group)
+    ended = count_before(live, "expires", probes, probe_col, False, group)
+    both = started.join(ended.withColumnRenamed("n", "_gone"), [*group, probe_col], "left")
+    return both.select(*group, probe_col,
+                       (F.col("n") - F.coalesce("_gone", F.lit(0))).alias("visible"))
+
+
+def probe_counts(values: DataFrame, value_col: str, probes: DataFrame, probe_col: str,
+                 inclusive: bool, group: list[str] | None = None) -> DataFrame:
+    """Like ``count_before`` but every distinct probe gets a row (0 when nothing precedes it)."""
+    group = list(group or [])
+    distinct = probes.where(F.col(probe_col).isNotNull()).select(*group, probe_col).distinct()
+    got = count_before(values, value_col, probes, probe_col, inclusive, group)
+    return distinct.join(got, [*group, probe_col], "left").select(
+        *group, probe_col, F.coalesce("n", F.lit(0)).alias("n"))
+
+
+# Radix decomposition of an instant for two-dimensional counts: microseconds
+# shifted to be non-negative, split into 15 hexadecimal digits (top first).
+_RADIX_BITS = 4
+_RADIX_LEVELS = 15
+_US_OFFSET = 1 << 56
+
+
+def _radix_value(ts: Column) -> Column:
+    return F.unix_micros(ts) + F.lit(_US_OFFSET)
+
+
+def _prefix(x: Column, level: Column) -> Column:
+    return F.call_function("shiftright", x, ((F.lit(_RADIX_LEVELS) - level) * _RADIX_BITS).cast("int"))
+
+
+def _digit(x: Column, level: Column) -> Column:
+    shift = ((F.lit(_RADIX_LEVELS - 1) - level) * _RADIX_BITS).cast("int")
+    return F.call_function("shiftright", x, shift).bitwiseAND(F.lit((1 << _RADIX_BITS) - 1))
+
+
+def dominance_count(values: DataFrame, x_col: str, y_col: str, probes: DataFrame,
+                    px_col: str, py_col: str, x_inclusive: bool, y_inclusive: bool,
+                    group: list[str] | None = None) -> DataFrame:
+    """(*group, px_col, py_col, n): values with x <= px (or <) and y <= py (or <).
+
+    The x-prefix ``{x < q}`` is the disjoint union, over digit levels, of the
+    blocks that share q's leading digits and have a smaller digit at that
+    level.  Each value belongs to one block per level (15 copies); each probe
+    asks at most 15 blocks per level.  Inside a block the y-count is the
+    calendar counter above, so every window stays bounded by the calendar.
+    """
+    group = list(group or [])
+    vals = values.where(F.col(x_col).isNotNull() & F.col(y_col).isNotNull())
+    x = _radix_value(F.col(x_col))
+    lvl = F.col("_lvl")
+    v_blocks = (vals.select(*group, x.alias("_x"), F.col(y_col).alias("_y"),
+                            F.explode(F.sequence(F.lit(0), F.lit(_RADIX_LEVELS - 1))).alias("_lvl"))
+                .select(*group, "_lvl", _prefix(F.col("_x"), lvl).alias("_pre"),
+                        _digit(F.col("_x"), lvl).alias("_dig"), "_y"))
+    pr = (probes.where(F.col(px_col).isNotNull() & F.col(py_col).isNotNull())
+          .select(*group, px_col, py_col).distinct())
+    q = _radix_value(F.col(px_col)) + F.lit(1 if x_inclusive else 0)
+    p_levels = pr.select(*group, px_col, py_col, q.alias("_q"),
+                         F.explode(F.sequence(F.lit(0), F.lit(_RADIX_LEVELS - 1))).alias("_lvl"))
+    p_blocks = (p_levels.withColumn("_qd", _digit(F.col("_q"), lvl))
+                .where(F.col("_qd") > 0)
+                .select(*group, px_col, py_col, "_lvl", _prefix(F.col("_q"), lvl).alias("_pre"),
+                        F.explode(F.sequence(F.lit(0), F.col("_qd") - 1)).alias("_dig")))
+    block = [*group, "_lvl", "_pre", "_dig"]
+    per_block = count_before(v_blocks, "_y", p_blocks.withColumnRenamed(py_col, "_py"), "_py",
+                             y_inclusive, block)
+    summed = (p_blocks.withColumnRenamed(py_col, "_py")
+              .join(per_block, [*block, "_py"], "left")
+              .groupBy(*group, px_col, "_py").agg(F.sum(F.coalesce("n", F.lit(0))).alias("n")))
+    return pr.join(summed.withColumnRenamed("_py", py_col), [*group, px_col, py_col], "left") \
+        .select(*group, px_col, py_col, F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
+
+
+def visible_created_before(index: DataFrame, probes: DataFrame, c_col: str, t_col: str,
+                           inclusive: bool, group: list[str] | None = None) -> DataFrame:
+    """(*group, c_col, t_col, n): rows visible at t whose created is <= c (or < c)."""
+    group = list(group or [])
+    live = live_rows(index)
+    started = dominance_count(live, "created", "effective", probes, c_col, t_col, inclusive, True, group)
+    ended = dominance_count(live, "created", "expires", probes, c_col, t_col, inclusive, False, group)
+    keys = [*group, c_col, t_col]
+    return started.join(ended.withColumnRenamed("n", "_gone"), keys).select(
+        *keys, (F.col("n") - F.col("_gone")).alias("n"))
