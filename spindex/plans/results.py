@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spindex.functions import dates as D
+from spindex.functions.paths import path_ancestors
 from spindex.functions.sites import local_titles, newlines_to_spaces
+from spindex.operators.paging import positions
 from spindex.sources.tables import Tables
 
 LOCAL_SITE = "valmonte"
@@ -100,3 +102,22 @@ def feed_view(spark: SparkSession, base_dir: str) -> DataFrame:
     return (req.join(tops, "asc").where(F.col("position") <= F.col("size"))
             .select("qid", F.col("position").cast("int"), F.col("url").alias("link"),
                     "title", "description"))
+
+
+def path_subtree_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Index rows at or below every folder path (map-side combined, so hot ancestors are cheap)."""
+    i = Tables(spark, base_dir).search_index
+    anc = i.select(F.explode(path_ancestors(F.col("path"))).alias("ancestor"))
+    return anc.groupBy("ancestor").agg(F.count(F.lit(1)).alias("rows")).select(
+        "ancestor", "rows", F.size(F.split(F.expr("substring(ancestor, 2)"), "/")).cast("int").alias("depth"))
+
+
+def facet_vocabularies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct site names, subjects and types of the index, sorted case-insensitively."""
+    i = Tables(spark, base_dir).search_index
+    vals = (i.select(F.lit("site_name").alias("field"), F.col("site_name").alias("value"))
+            .unionByName(i.select(F.lit("Subject").alias("field"), F.explode("subject").alias("value")))
+            .unionByName(i.select(F.lit("portal_type").alias("field"), F.col("portal_type").alias("value")))
+            .where(F.col("value").isNotNull()).distinct())
+    ranked = positions(vals, "field", [F.lower(F.col("value")).asc(), F.col("value").asc()])
+    return ranked.select("field", "value", F.col("position").cast("int"))

@@ -77,6 +77,8 @@ class Tables:
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir
+        # Index dates are UTC instants; every date derivation assumes a UTC session.
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
