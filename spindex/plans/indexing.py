@@ -229,3 +229,126 @@ def copy_field_text(spark: SparkSession, base_dir: str) -> DataFrame:
                      F.array(F.col("url")))
     return i.select("uid", F.filter(items, lambda x: x.isNotNull()).alias("text"),
                     F.coalesce("effective", "created").alias("sortable_date"))
+
+
+# Reference SQL (DuckDB, tables registered as views) stating what the jobs return.
+_SITE_NAME_SQL = ("replace(replace(CASE WHEN subtitle IS NOT NULL THEN title || ' ' || subtitle ELSE title END, "
+                  "chr(10), ' '), chr(13), ' ')")
+# Accent and ligature folding in SQL: diacritics stripped, then the multi-letter folds.
+_FOLD_SQL = ("replace(replace(replace(replace(replace(replace(replace(replace(strip_accents({x}), "
+             "'ß', 'ss'), 'Æ', 'AE'), 'æ', 'ae'), 'Œ', 'OE'), 'œ', 'oe'), 'ﬁ', 'fi'), 'ﬂ', 'fl'), 'ﬃ', 'ffi')")
+
+FIELD_REGISTRY_SCHEMA_SQL = """
+SELECT name,
+  CASE WHEN multi_valued THEN 'array<' || t || '>' ELSE t END AS spark_type, stored AS returned
+FROM (SELECT *, CASE field_type WHEN 'boolean' THEN 'boolean' WHEN 'date' THEN 'timestamp'
+    WHEN 'pint' THEN 'int' WHEN 'plong' THEN 'bigint' ELSE 'string' END AS t FROM field_registry)
+WHERE field_type <> 'ignored' AND NOT starts_with(name, 'tika_') AND NOT starts_with(name, 'ignored_')
+"""
+
+SITE_NAME_ASSIGN_SQL = f"""
+WITH s AS (SELECT lang, {_SITE_NAME_SQL} AS site_name FROM site_titles WHERE site_id = 'valmonte')
+SELECT c.uid, coalesce(l.site_name, d.site_name) AS site_name
+FROM content_objects c LEFT JOIN s l ON l.lang = c.language
+LEFT JOIN (SELECT site_name FROM s WHERE lang = 'default') d ON true
+"""
+
+ALL_SITE_TITLES_SQL = f"""
+WITH s AS (SELECT DISTINCT site_id, lang, {_SITE_NAME_SQL} AS site_name FROM site_titles),
+f AS (SELECT site_id, site_name, min((lang = 'default')::INT) AS d0,
+             min(CASE WHEN lang <> 'default' THEN lang END) AS l0 FROM s GROUP BY site_id, site_name)
+SELECT site_id, site_name,
+  row_number() OVER (PARTITION BY site_id ORDER BY d0, CASE WHEN d0 = 1 THEN 'default' ELSE l0 END)::INT AS position
+FROM f
+"""
+
+URL_REWRITE_SQL = """
+WITH s AS (SELECT internal_url AS iu, rtrim(frontend_url, '/') AS fu FROM site_titles
+           WHERE site_id = 'valmonte' AND lang = 'default' LIMIT 1),
+u AS (SELECT c.uid, s.iu, s.fu, s.iu || '/' || array_to_string(c.physical_path[3:], '/') AS internal
+      FROM content_objects c, s),
+p AS (SELECT *, CASE WHEN starts_with(internal, iu) THEN fu || internal[length(iu) + 1:] ELSE internal END AS public FROM u)
+SELECT uid, internal, public,
+  CASE WHEN starts_with(public, fu) THEN iu || public[length(fu) + 1:] ELSE public END AS back FROM p
+"""
+
+BUILD_INDEX_ROWS_SQL = f"""
+WITH s AS (SELECT lang, {_SITE_NAME_SQL} AS site_name FROM site_titles WHERE site_id = 'valmonte')
+SELECT c.uid, array_to_string(c.physical_path, '/') AS path, (len(c.physical_path) - 2)::INT AS path_depth,
+  [array_to_string(c.physical_path[1:k], '/') FOR k IN range(2, len(c.physical_path) + 1)] AS path_parents,
+  coalesce(l.site_name, (SELECT site_name FROM s WHERE lang = 'default')) AS site_name,
+  array_to_string(list_filter([c.object_id, c.title, c.description, c.body_text],
+                              lambda p: p IS NOT NULL AND p <> ''), ' ') AS searchable_text,
+  regexp_replace(trim(lower(c.title)), '[^a-z]', '', 'g') AS sortable_title,
+  CASE WHEN len(c.subject) > 0 THEN c.subject END AS subject,
+  nullif(c.title, '') AS title, nullif(c.description, '') AS description,
+  date_trunc('second', c.modified) AS modified
+FROM content_objects c LEFT JOIN s l ON l.lang = c.language
+WHERE list_contains(c.allowed_roles, 'Anonymous') AND NOT coalesce(c.exclude_from_search, false)
+"""
+
+ATTACHMENT_TEXT_EXTRACT_SQL = """
+WITH a AS (SELECT a.uid, a.html IS NOT NULL AND a.size_bytes <= 31457280 AS has_body, a.html,
+                  c.object_id, c.title, c.description, c.body_text AS object_body
+           FROM attachments a JOIN content_objects c USING (uid)),
+x AS (SELECT *,
+  CASE WHEN has_body AND regexp_matches(html, '(?is)<title[^>]*>.*?</title\\s*>')
+       THEN trim(regexp_extract(html, '(?is)<title[^>]*>(.*?)</title\\s*>', 1)) END AS body_title,
+  CASE WHEN has_body THEN trim(regexp_replace(
+    replace(replace(replace(replace(replace(replace(
+      regexp_replace(regexp_replace(regexp_replace(regexp_replace(html,
+        '(?is)<!--.*?-->', ' ', 'g'), '(?is)<script\\b[^>]*>.*?</script\\s*>', ' ', 'g'),
+        '(?is)<style\\b[^>]*>.*?</style\\s*>', ' ', 'g'), '(?s)<[^>]*>', ' ', 'g'),
+      '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&#39;', ''''), '&nbsp;', ' '), '&amp;', '&'),
+    '\\s+', ' ', 'g')) END AS body_text FROM a)
+SELECT uid, has_body, body_title, body_text,
+  array_to_string(list_filter([object_id, title, description, object_body, body_title, body_text],
+                              lambda p: p IS NOT NULL AND p <> ''), ' ') AS searchable_text FROM x
+"""
+
+DATE_ISO_TEXT_SQL = """
+SELECT uid,
+  strftime(timezone('UTC', created), '%Y-%m-%dT%H:%M:%SZ') AS created,
+  strftime(timezone('UTC', modified), '%Y-%m-%dT%H:%M:%SZ') AS modified,
+  strftime(timezone('UTC', effective), '%Y-%m-%dT%H:%M:%SZ') AS effective,
+  strftime(timezone('UTC', expires), '%Y-%m-%dT%H:%M:%SZ') AS expires
+FROM content_objects
+"""
+
+TYPED_PROPS_PARSE_SQL = """
+WITH p AS (SELECT uid, trim(extra_props->>'featured') AS f, trim(extra_props->>'capacity') AS c,
+                  trim(extra_props->>'price') AS pr, trim(extra_props->>'start') AS s
+           FROM content_objects WHERE json_valid(extra_props) AND json_type(extra_props) = 'OBJECT')
+SELECT uid,
+  CASE lower(f) WHEN 'true' THEN true WHEN 'false' THEN false END AS featured,
+  CASE WHEN regexp_full_match(c, '[+-]?[0-9]+') THEN TRY_CAST(c AS BIGINT) END AS capacity,
+  CASE WHEN regexp_full_match(pr, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(pr AS DOUBLE) END AS price,
+  CASE WHEN regexp_full_match(s, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(s || ' 00:00:00+00' AS TIMESTAMPTZ)
+       WHEN regexp_full_match(s, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
+       THEN TRY_CAST(replace(replace(s, 'T', ' '), 'Z', '+00') AS TIMESTAMPTZ) END AS start
+FROM p
+"""
+
+LATIN1_RESTRICT_SQL = """
+SELECT c.uid, regexp_replace(c.title, '[^\\x{00}-\\x{FF}]', '', 'g') AS title,
+  list_transform(c.subject, lambda s: regexp_replace(s, '[^\\x{00}-\\x{FF}]', '', 'g')) AS subject
+FROM content_objects c WHERE c.uid IN (SELECT uid FROM attachments)
+"""
+
+ACCENT_FOLDED_TITLES_SQL = f"""
+SELECT uid, {_FOLD_SQL.format(x='title')} AS folded FROM content_objects WHERE title IS NOT NULL
+"""
+
+IMAGE_INFO_SQL = """
+SELECT uid,
+  (coalesce(image_field <> '', false) AND coalesce(image_scales <> '', false)) OR coalesce(has_legacy_image, false) AS get_icon,
+  TRY_CAST(json_extract_string(js, '$.image[0].width') AS BIGINT) AS image_width,
+  coalesce(json_type(js) = 'OBJECT' AND json_exists(js, '$.image'), false) AS has_scales
+FROM (SELECT *, CASE WHEN json_valid(image_scales) THEN image_scales END AS js FROM content_objects)
+"""
+
+COPY_FIELD_TEXT_SQL = """
+SELECT uid, list_filter(list_concat([searchable_text], coalesce(subject, []), [url]), lambda x: x IS NOT NULL) AS text,
+  coalesce(effective, created) AS sortable_date
+FROM search_index
+"""

@@ -121,3 +121,55 @@ def facet_vocabularies(spark: SparkSession, base_dir: str) -> DataFrame:
             .where(F.col("value").isNotNull()).distinct())
     ranked = positions(vals, "field", [F.lower(F.col("value")).asc(), F.col("value").asc()])
     return ranked.select("field", "value", F.col("position").cast("int"))
+
+
+# Reference SQL (DuckDB, tables registered as views) stating what the jobs return.
+RESULT_DATE_FALLBACK_SQL = """
+SELECT uid, CASE WHEN effective IS NULL OR year(timezone('UTC', effective)) = 1969 THEN created ELSE effective END AS date
+FROM search_index
+"""
+
+LOCAL_TIME_RESULTS_SQL = """
+SELECT uid, timezone('Europe/Rome', created) AS created_local, timezone('Europe/Rome', modified) AS modified_local,
+  timezone('Europe/Rome', effective) AS effective_local, timezone('Europe/Rome', expires) AS expires_local
+FROM search_index
+"""
+
+RESULT_DEFAULTS_SQL = """
+WITH local AS (SELECT DISTINCT replace(replace(CASE WHEN subtitle IS NOT NULL THEN title || ' ' || subtitle
+                 ELSE title END, chr(10), ' '), chr(13), ' ') AS t FROM site_titles WHERE site_id = 'valmonte')
+SELECT uid, string_split(path, '/')[-1] AS id, coalesce(path, '') AS path, coalesce(review_state, '') AS review_state,
+  coalesce(portal_type, '') AS portal_type, coalesce(subject, []) AS subject,
+  coalesce(replace(replace(site_name, chr(10), ' '), chr(13), ' ') IN (SELECT t FROM local), false) AS is_current_site
+FROM search_index
+"""
+
+CURRENT_SITE_RESOLUTION_SQL = """
+WITH c AS (SELECT array_to_string(physical_path, '/') AS path, min(uid) AS catalog_uid FROM content_objects GROUP BY 1)
+SELECT i.uid, CASE WHEN starts_with(i.path, '/portale/') THEN c.catalog_uid IS NOT NULL END AS matched,
+  CASE WHEN starts_with(i.path, '/portale/') THEN c.catalog_uid END AS catalog_uid
+FROM search_index i LEFT JOIN c ON c.path = i.path
+"""
+
+FEED_VIEW_SQL = """
+WITH r AS (SELECT qid, coalesce(b_size, 20) AS size, coalesce(sort_order = 'ascending', false) AS asc_
+           FROM search_requests WHERE sort_on = 'modified'),
+d AS (SELECT uid, url, title, description, row_number() OVER (ORDER BY modified DESC, uid) AS p_desc,
+             row_number() OVER (ORDER BY modified ASC, uid) AS p_asc FROM search_index WHERE modified IS NOT NULL)
+SELECT r.qid, (CASE WHEN r.asc_ THEN d.p_asc ELSE d.p_desc END)::INT AS position, d.url AS link, d.title, d.description
+FROM r JOIN d ON (CASE WHEN r.asc_ THEN d.p_asc ELSE d.p_desc END) <= r.size
+"""
+
+PATH_SUBTREE_COUNTS_SQL = """
+WITH s AS (SELECT list_filter(string_split(path, '/'), lambda x: x <> '') AS segs FROM search_index),
+a AS (SELECT '/' || array_to_string(segs[1:k], '/') AS ancestor, k FROM s, range(1, len(segs) + 1) t(k))
+SELECT ancestor, count(*) AS rows, max(k)::INT AS depth FROM a GROUP BY ancestor
+"""
+
+FACET_VOCABULARIES_SQL = """
+WITH v AS (SELECT DISTINCT 'site_name' AS field, site_name AS value FROM search_index WHERE site_name IS NOT NULL
+  UNION SELECT DISTINCT 'Subject', unnest(subject) FROM search_index
+  UNION SELECT DISTINCT 'portal_type', portal_type FROM search_index WHERE portal_type IS NOT NULL)
+SELECT field, value, row_number() OVER (PARTITION BY field ORDER BY lower(value), value)::INT AS position
+FROM v WHERE value IS NOT NULL
+"""
