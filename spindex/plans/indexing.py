@@ -10,6 +10,7 @@ from spindex.functions import paths as P
 from spindex.functions import text as X
 from spindex.functions.sites import site_names
 from spindex.operators import maintain as M
+from spindex.plans.sql_text import FOLD_SQL as _FOLD_SQL
 from spindex.sources.registry import drop_ignored_columns, registry_schema
 from spindex.sources.snapshots import SnapshotStore
 from spindex.sources.tables import Tables
@@ -234,9 +235,6 @@ def copy_field_text(spark: SparkSession, base_dir: str) -> DataFrame:
 # Reference SQL (DuckDB, tables registered as views) stating what the jobs return.
 _SITE_NAME_SQL = ("replace(replace(CASE WHEN subtitle IS NOT NULL THEN title || ' ' || subtitle ELSE title END, "
                   "chr(10), ' '), chr(13), ' ')")
-# Accent and ligature folding in SQL: diacritics stripped, then the multi-letter folds.
-_FOLD_SQL = ("replace(replace(replace(replace(replace(replace(replace(replace(strip_accents({x}), "
-             "'ß', 'ss'), 'Æ', 'AE'), 'æ', 'ae'), 'Œ', 'OE'), 'œ', 'oe'), 'ﬁ', 'fi'), 'ﬂ', 'fl'), 'ﬃ', 'ffi')")
 
 FIELD_REGISTRY_SCHEMA_SQL = """
 SELECT name,
