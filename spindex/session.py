@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC instants, AQE re-planning and skew handling.
 SESSION_DEFAULTS = {
@@ -48,3 +48,14 @@ def work_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a shared folder for index snapshots")
     return path.rstrip("/")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from the written rows.
+
+    Used where one intermediate feeds several branches of a plan: each branch
+    scans the written rows instead of recomputing the whole lineage, and a lost
+    executor costs a re-read of shared storage, not a recomputation.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
