@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC instants, AQE re-planning and skew handling.
@@ -58,4 +59,10 @@ def materialize(df: DataFrame) -> DataFrame:
     executor costs a re-read of shared storage, not a recomputation.
     """
     work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # A reliable checkpoint computes its input once for the job and once more
+    # for the write unless the input is kept: keep it for the duration only.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()

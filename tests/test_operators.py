@@ -165,3 +165,35 @@ def test_apply_change_feed_keeps_previous_snapshot_until_complete(spark):
     store.write(out.limit(1), v + 1, commit=False)
     assert store.current_version() == v
     assert store.read().count() == out.count()
+
+
+def test_filtered_pages_match_brute_force(spark):
+    from spindex.operators.paging import filtered_pages
+
+    rnd = random.Random(11)
+    value = {f"h{i:04d}": rnd.randint(0, 9) for i in range(1500)}
+    value.update({f"c{i}": i % 10 for i in range(7)})
+    # one hot source shared by most requests, a small one, one missing, two orders of the hot one
+    src_rows = [("hot", "a", f"h{i:04d}", float(rnd.randint(0, 50))) for i in range(1500)]
+    src_rows += [("cold", "a", f"c{i}", float(i % 3)) for i in range(7)]
+    src_rows += [("hot", "b", f"h{i:04d}", float(i)) for i in range(0, 1500, 5)]
+    sources = spark.createDataFrame(src_rows, "src string, ord string, uid string, _key double") \
+        .withColumn("score", -F.col("_key"))
+    row_data = spark.createDataFrame(sorted(value.items()), "uid string, v int")
+    reqs = []
+    for q in range(60):
+        src, ord_ = rnd.choice([("hot", "a"), ("hot", "a"), ("hot", "b"), ("cold", "a"), ("none", "a")])
+        reqs.append((q, src, ord_, rnd.choice([0, 1, 5, 40, 700]), rnd.randint(0, 9)))
+    requests = spark.createDataFrame(reqs, "qid long, src string, ord string, need int, lim int")
+    excluded = [(q, f"h{j:04d}") for q in range(0, 60, 3) for j in range(0, 100, 7)]
+    exclude = spark.createDataFrame(excluded, "qid long, uid string")
+    got = filtered_pages(requests, sources, F.col("v") <= F.col("lim"), exclude, row_data, first_m=16)
+    got_rows = {(r["qid"], r["_rank"]): r["uid"] for r in got.collect()}
+    ex = set(excluded)
+    want = {}
+    for q, src, ord_, need, lim in reqs:
+        rows = sorted((k, u) for s, o, u, k in src_rows if s == src and o == ord_ and value[u] <= lim
+                      and (q, u) not in ex)
+        for i, (_, u) in enumerate(rows[:need]):
+            want[(q, i + 1)] = u
+    assert got_rows == want
