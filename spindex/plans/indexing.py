@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from spindex.plans.sql_text import FOLD_SQL as _FOLD_SQL
 from spindex.sources.registry import drop_ignored_columns, registry_schema
 from spindex.sources.snapshots import SnapshotStore
 from spindex.sources.tables import Tables
-from spindex.session import work_dir
+from spindex.session import materialize, work_dir
 
 LOCAL_SITE = "valmonte"
 MAX_ATTACHMENT_BYTES = 31_457_280  # 30 MiB
@@ -64,17 +66,31 @@ def all_site_titles(spark: SparkSession, base_dir: str) -> DataFrame:
     return first.select("site_id", "site_name", F.row_number().over(w).cast("int").alias("position"))
 
 
+# Named field indexers: index columns derived from a catalog row.  Callers may
+# add their own (name -> Column over the catalog columns) to ``index_rows``.
+FIELD_INDEXERS: dict[str, Callable[[], Column]] = {
+    "path_depth": lambda: P.path_depth(F.col("physical_path")),
+    "path_parents": lambda: P.path_parents(F.col("physical_path")),
+}
+
+
 def index_rows(content: DataFrame, site_titles: DataFrame, site_id: str,
-               enabled_types: list[str] | None = None) -> DataFrame:
-    """Index rows of the indexable catalog objects with their derived fields."""
+               enabled_types: list[str] | None = None,
+               indexers: dict[str, Callable[[], Column]] | None = None) -> DataFrame:
+    """Index rows of the indexable catalog objects with their derived fields.
+
+    ``indexers`` add named derived columns (after the standard ones) or
+    replace a standard one of the same name.
+    """
     c = drop_ignored_columns(content).where(M.is_indexable(enabled_types))
     c = with_site_name(c, site_titles, site_id)
-    seg = F.col("physical_path")
+    fields = {**FIELD_INDEXERS, **(indexers or {})}
+    extra = [fn().alias(name) for name, fn in fields.items() if name not in FIELD_INDEXERS]
     return c.select(
         "uid",
-        P.path_from_segments(seg).alias("path"),
-        P.path_depth(seg).alias("path_depth"),
-        P.path_parents(seg).alias("path_parents"),
+        P.path_from_segments(F.col("physical_path")).alias("path"),
+        fields["path_depth"]().alias("path_depth"),
+        fields["path_parents"]().alias("path_parents"),
         "site_name",
         X.join_nonempty(F.col("object_id"), F.col("title"), F.col("description"),
                         F.col("body_text")).alias("searchable_text"),
@@ -83,6 +99,7 @@ def index_rows(content: DataFrame, site_titles: DataFrame, site_id: str,
         F.nullif(F.col("title"), F.lit("")).alias("title"),
         F.nullif(F.col("description"), F.lit("")).alias("description"),
         D.whole_seconds(F.col("modified")).alias("modified"),
+        *extra,
     )
 
 
@@ -129,18 +146,31 @@ def url_rewrite(spark: SparkSession, base_dir: str, site_id: str = LOCAL_SITE) -
                                     back.alias("back"))
 
 
+def html_extractor(html: Column) -> tuple[Column, Column]:
+    """(title, visible text) of an HTML body."""
+    return X.html_title(html), X.html_text(html)
+
+
 def extracted_attachments(content: DataFrame, attachments: DataFrame,
-                          max_bytes: int = MAX_ATTACHMENT_BYTES) -> DataFrame:
+                          max_bytes: int = MAX_ATTACHMENT_BYTES,
+                          extractors: dict[str, Callable[[Column], tuple[Column, Column]]] | None = None
+                          ) -> DataFrame:
     """(uid, has_body, body_title, body_text, searchable_text) for attachments of catalog objects.
 
-    The size guard is evaluated before the HTML column is touched; oversized
-    files keep their row without body.
+    ``extractors`` maps a MIME type to a function giving (title, text) Columns
+    of the body; bodies of other types go through the HTML extractor.  The
+    size guard is evaluated before the body is touched; oversized files keep
+    their row without body.
     """
     has_body = F.col("html").isNotNull() & (F.col("size_bytes") <= max_bytes)
-    a = attachments.select("uid", "size_bytes", "html").withColumn("has_body", has_body)
-    body_title = F.when(F.col("has_body"), X.html_title(F.col("html")))
-    body_text = F.when(F.col("has_body"), X.html_text(F.col("html")))
-    a = a.select("uid", "has_body", body_title.alias("body_title"), body_text.alias("body_text"))
+    a = attachments.select("uid", "size_bytes", "mime_type", "html").withColumn("has_body", has_body)
+    title, text = html_extractor(F.col("html"))
+    for mime, extract in (extractors or {}).items():
+        t_, x_ = extract(F.col("html"))
+        title = F.when(F.col("mime_type") == mime, t_).otherwise(title)
+        text = F.when(F.col("mime_type") == mime, x_).otherwise(text)
+    a = a.select("uid", "has_body", F.when(F.col("has_body"), title).alias("body_title"),
+                 F.when(F.col("has_body"), text).alias("body_text"))
     c = content.select("uid", "object_id", "title", "description", "body_text") \
         .withColumnRenamed("body_text", "object_body")
     j = a.join(c, "uid")
@@ -149,26 +179,38 @@ def extracted_attachments(content: DataFrame, attachments: DataFrame,
     return j.select("uid", "has_body", "body_title", "body_text", st.alias("searchable_text"))
 
 
-def attachment_text_extract(spark: SparkSession, base_dir: str,
-                            max_bytes: int = MAX_ATTACHMENT_BYTES) -> DataFrame:
-    """Title and visible text of File bodies (HTML), added to the object's full text."""
+def upsert_attachment_text(spark: SparkSession, index: DataFrame, extracted: DataFrame,
+                           store_root: str) -> DataFrame:
+    """Replace the full text of the indexed objects that carry attachments; publish the new index."""
+    updated = (index.drop("searchable_text")
+               .join(extracted.select("uid", "searchable_text"), "uid")
+               .select(*index.columns))
+    store = SnapshotStore(spark, store_root)
+    version = store.next_version()
+    store.write(M.upsert(index, updated), version)
+    return store.read(version)
+
+
+def attachment_text_extract(spark: SparkSession, base_dir: str, max_bytes: int = MAX_ATTACHMENT_BYTES,
+                            store_root: str | None = None) -> DataFrame:
+    """Title and visible text of File bodies (HTML), added to the object's full text.
+
+    The enriched full text is upserted into the index by uid (a new snapshot);
+    the extracted rows are returned.
+    """
     t = Tables(spark, base_dir)
-    return extracted_attachments(t.content_objects, t.attachments, max_bytes)
+    ext = materialize(extracted_attachments(t.content_objects, t.attachments, max_bytes))
+    upsert_attachment_text(spark, t.search_index, ext, store_root or f"{work_dir(spark)}/index_with_attachments")
+    return ext
 
 
 def index_attachments(spark: SparkSession, base_dir: str, max_bytes: int = MAX_ATTACHMENT_BYTES,
                       store_root: str | None = None) -> DataFrame:
-    """Upsert the full text of attachment-bearing objects into the index and publish it."""
+    """Upsert the full text of attachment-bearing objects into the index and return the new index."""
     t = Tables(spark, base_dir)
     ext = extracted_attachments(t.content_objects, t.attachments, max_bytes)
-    index = t.search_index
-    updated = (index.drop("searchable_text")
-               .join(ext.select("uid", "searchable_text"), "uid")
-               .select(*index.columns))
-    store = SnapshotStore(spark, store_root or f"{work_dir(spark)}/index_with_attachments")
-    version = store.next_version()
-    store.write(M.upsert(index, updated), version)
-    return store.read(version)
+    return upsert_attachment_text(spark, t.search_index, ext,
+                                  store_root or f"{work_dir(spark)}/index_with_attachments")
 
 
 def date_iso_text(spark: SparkSession, base_dir: str) -> DataFrame:

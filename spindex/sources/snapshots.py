@@ -49,6 +49,12 @@ class SnapshotStore:
             self.commit(version, rows)
         return rows
 
+    def write_beside(self, df: DataFrame, version: int, name: str) -> str:
+        """Write a side table of run ``version`` (failures, counts) under ``<root>/<name>/v=<n>``."""
+        path = f"{self.root}/{name}/v={version}"
+        df.write.mode("overwrite").parquet(path)
+        return path
+
     def commit(self, version: int, rows: int) -> None:
         """Make ``version`` visible: the record is written after the data is complete."""
         (self.spark.createDataFrame([(version, rows)], "version bigint, rows bigint")

@@ -197,3 +197,72 @@ def test_filtered_pages_match_brute_force(spark):
         for i, (_, u) in enumerate(rows[:need]):
             want[(q, i + 1)] = u
     assert got_rows == want
+
+
+def _catalog_rows(spark, rows):
+    schema = ("uid string, portal_type string, allowed_roles array<string>, exclude_from_search boolean, "
+              "physical_path array<string>, modified timestamp")
+    return spark.createDataFrame(rows, schema)
+
+
+def test_full_reindex_records_failed_objects_and_goes_on(spark):
+    t0 = dt.datetime(2024, 5, 1, 10, 0, 0, 500)
+    # made-up catalog rows: one converts, one has no path, one is private, one lacks a date
+    content = _catalog_rows(spark, [
+        ("ok", "Document", ["Anonymous"], None, ["", "portale", "a"], t0),
+        ("nopath", "Document", ["Anonymous"], False, [], t0),
+        ("private", "Document", ["Editor"], None, ["", "portale", "b"], t0),
+        ("nodate", "News Item", ["Anonymous"], None, ["", "portale", "c"], None),
+    ])
+    index = spark.createDataFrame([("nopath", t0), ("private", t0), ("other", t0)], "uid string, modified timestamp")
+    plan = maintenance.full_reindex_plan(content, index, None)
+    origin = {(r["uid"], r["origin"]) for r in plan.collect()}
+    assert origin == {("ok", "pushed"), ("nopath", "failed"), ("nopath", "kept"), ("private", "unindexed"),
+                      ("nodate", "failed"), ("other", "kept")}
+    failures = {(r["uid"], r["message"]) for r in maintenance._failures(plan).collect()}
+    assert failures == {("nopath", "no physical path"), ("nodate", "no modification date")}
+    rows = {r["uid"] for r in maintenance.full_reindex_rows(content, index, None).collect()}
+    # the failed object keeps its old index row, the private one is removed
+    assert rows == {"ok", "nopath", "other"}
+
+
+def test_remove_zombies_publishes_index_without_them(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    folder = data_dir("sf0.001")
+    gone = {r["uid"] for r in maintenance.remove_zombies(spark, folder, store_root=root).collect()}
+    assert gone
+    published = {r["uid"] for r in spark.read.parquet(f"{root}/v=0").select("uid").collect()}
+    before = {r["uid"] for r in Tables(spark, folder).search_index.select("uid").collect()}
+    assert published == before - gone
+    assert spark.read.parquet(f"{root}/counts/v=0").first()["removed"] == len(gone)
+
+
+def test_extractor_and_indexer_hooks(spark):
+    from spindex.plans import indexing
+
+    # made-up attachment bodies
+    att = spark.createDataFrame(
+        [("a", "f.txt", "text/plain", 10, "plain words"), ("b", "g.html", "text/html", 10,
+                                                            "<title>T</title><p>x &amp; y</p>")],
+        "uid string, file_name string, mime_type string, size_bytes bigint, html string")
+    content = spark.createDataFrame([("a", "oa", "A", None, None), ("b", "ob", "B", None, None)],
+                                    "uid string, object_id string, title string, description string, "
+                                    "body_text string")
+    plain = {"text/plain": lambda body: (F.lit(None).cast("string"), F.upper(body))}
+    got = {r["uid"]: (r["body_title"], r["body_text"])
+           for r in indexing.extracted_attachments(content, att, extractors=plain).collect()}
+    assert got == {"a": (None, "PLAIN WORDS"), "b": ("T", "T x & y")}
+    t = Tables(spark, data_dir("sf0.001"))
+    rows = indexing.index_rows(t.content_objects, t.site_titles, "valmonte",
+                               indexers={"first_segment": lambda: F.element_at("physical_path", 2)})
+    assert rows.columns[-1] == "first_segment"
+    assert rows.where(F.col("first_segment") != "portale").count() == 0
+
+
+def test_request_modifiers_apply_in_name_order(spark):
+    from spindex.plans.search import apply_modifiers
+
+    req = spark.createDataFrame([(1, "a")], "qid long, query_text string")
+    mods = {"b_second": lambda d: d.withColumn("query_text", F.concat("query_text", F.lit("2"))),
+            "a_first": lambda d: d.withColumn("query_text", F.concat("query_text", F.lit("1")))}
+    assert apply_modifiers(req, mods).first()["query_text"] == "a12"
