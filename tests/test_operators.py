@@ -266,3 +266,12 @@ def test_request_modifiers_apply_in_name_order(spark):
     mods = {"b_second": lambda d: d.withColumn("query_text", F.concat("query_text", F.lit("2"))),
             "a_first": lambda d: d.withColumn("query_text", F.concat("query_text", F.lit("1")))}
     assert apply_modifiers(req, mods).first()["query_text"] == "a12"
+
+
+def test_sync_index_writes_its_report(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    folder = data_dir("sf0.001")
+    maintenance.sync_index(spark, folder, store_root=root).count()
+    written = spark.read.parquet(f"{root}/report/v=0")
+    assert normalise(written.collect()) == normalise(maintenance.sync_report(spark, folder).collect())
+    assert {r["action"] for r in written.select("action").distinct().collect()} >= {"zombie", "index"}
