@@ -72,12 +72,11 @@ def current_site_resolution(spark: SparkSession, base_dir: str,
 def leading_rows(rows: DataFrame, order: list[Column], k: int, out: str = "position") -> DataFrame:
     """First ``k`` rows of a global order with their 1-based position.
 
-    ``row_number`` with a constant limit and no partition is planned as a
-    partial WindowGroupLimit per task, so at most k rows per task reach the
-    final single-partition ranking.
+    ``orderBy(...).limit(k)`` keeps a top-k per task and merges at most k rows
+    per task, whatever k is; only those k rows are then numbered.
     """
     w = Window.orderBy(*order)
-    return rows.withColumn(out, F.row_number().over(w)).where(F.col(out) <= k)
+    return rows.orderBy(*order).limit(k).withColumn(out, F.row_number().over(w))
 
 
 def feed_view(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -275,3 +275,18 @@ def test_sync_index_writes_its_report(spark):
     written = spark.read.parquet(f"{root}/report/v=0")
     assert normalise(written.collect()) == normalise(maintenance.sync_report(spark, folder).collect())
     assert {r["action"] for r in written.select("action").distinct().collect()} >= {"zombie", "index"}
+
+
+def test_progress_metrics_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(maintenance, "STEPS_PER_BLOCK", 3)
+    folder = data_dir("sf0.001")
+    got = [(r["step"], r["done"], r["total"], r["indexed"])
+           for r in maintenance.indexing_progress_metrics(spark, folder, step=7).orderBy("step").collect()]
+    rows = Tables(spark, folder).content_objects.select(
+        "uid", M.is_indexable().alias("ok")).orderBy("uid").collect()
+    want, indexed = [], 0
+    for i, r in enumerate(rows):
+        indexed += int(r["ok"])
+        if (i + 1) % 7 == 0 or i + 1 == len(rows):
+            want.append(((i // 7) + 1, i + 1, len(rows), indexed))
+    assert got == want
