@@ -290,3 +290,81 @@ def test_progress_metrics_match_brute_force(spark, monkeypatch):
         if (i + 1) % 7 == 0 or i + 1 == len(rows):
             want.append(((i // 7) + 1, i + 1, len(rows), indexed))
     assert got == want
+
+
+def test_light_stem_joins_singular_plural_and_gender(spark):
+    from spindex.plans.analysis import italian_light_stem, light_stemming
+
+    # made-up word pairs that should meet on one stem; short words stay whole
+    words = ["biblioteca", "biblioteche", "comunale", "comunali", "archivio", "archivi", "gatto", "gatti"]
+    df = spark.createDataFrame([(w,) for w in words], "w string")
+    stem = {r["w"]: r["s"] for r in df.select("w", italian_light_stem(F.col("w")).alias("s")).collect()}
+    assert stem["biblioteca"] == stem["biblioteche"] == "bibliotec"
+    assert stem["comunale"] == stem["comunali"] == "comunal"
+    assert stem["archivio"] == stem["archivi"] == "archiv"
+    assert stem["gatto"] == "gatto" and stem["gatti"] == "gatti"
+    rows = light_stemming(spark, data_dir("sf0.001")).collect()
+    assert rows and all(r["term"].startswith(r["stem"]) and len(r["term"]) - len(r["stem"]) <= 2 for r in rows)
+
+
+def test_commit_visibility_law(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    got = {(r["mode"], r["phase"]): (r["version"], r["rows"])
+           for r in change_stream.index_commit_visibility(spark, data_dir("sf0.001"), root).collect()}
+    before, after = got[("forced", "before_apply")], got[("forced", "after_apply")]
+    assert after[0] == before[0] + 1
+    # without a forced commit readers keep the old view until a new one is opened
+    assert got[("deferred", "after_apply")] == got[("deferred", "before_apply")]
+    assert got[("deferred", "after_new_view")][1] == after[1]
+
+
+def test_highlight_snippets_match_brute_force(spark):
+    import regex
+
+    from spindex.plans import search
+
+    folder = data_dir("sf0.001")
+    got = {(r["qid"], r["uid"]): r["snippet"] for r in search.highlight_snippets(spark, folder).collect()}
+    ctx = search.SearchContext(spark, folder)
+    terms = {r["qid"]: r["terms"] for r in ctx.signatures().collect()}
+    text = {r["uid"]: r["ft"] for r in ctx.index.select(
+        "uid", F.lower(fold_accents(F.col("searchable_text"))).alias("ft")).collect()}
+    assert got
+    for (qid, uid), snippet in got.items():
+        pattern = r"(?<![\p{L}\p{N}])(" + "|".join(terms[qid]) + r")(?![\p{L}\p{N}])"
+        ft = text[uid]
+        m = regex.search(pattern, ft)
+        start = max(0, m.start() - 50) if m else 0
+        assert snippet == regex.sub(pattern, r"<em>\1</em>", ft[start:start + 100])
+
+
+def test_batch_pages_are_ordered_contiguous_and_filtered(spark):
+    from spindex.plans import search
+
+    folder = data_dir("sf0.01")
+    t = Tables(spark, folder)
+    out = search.search_requests_batch(spark, folder).select("qid", "position", "uid", "elevated", "score")
+    req = {r["qid"]: r for r in t.search_requests.collect()}
+    idx = {r["uid"]: r for r in t.search_index.collect()}
+    pages = {}
+    for r in out.collect():
+        pages.setdefault(r["qid"], []).append(r)
+    assert pages
+    for qid, rows in pages.items():
+        q = req[qid]
+        rows.sort(key=lambda r: r["position"])
+        start, size = q["b_start"] or 0, 20 if q["b_size"] is None else q["b_size"]
+        assert [r["position"] for r in rows] == list(range(start + 1, start + 1 + len(rows)))
+        assert len(rows) <= size and len({r["uid"] for r in rows}) == len(rows)
+        flags = [r["elevated"] for r in rows]
+        assert flags == sorted(flags, reverse=True)
+        for r in rows:
+            row = idx[r["uid"]]
+            if not q["privileged"]:
+                assert row["effective"] is not None and row["expires"] is not None
+                assert row["effective"] <= q["as_of"] <= row["expires"]
+            if q["portal_types"]:
+                assert row["portal_type"] in q["portal_types"]
+        ranked = [r["score"] for r in rows if not r["elevated"]]
+        if q["sort_on"] not in ("created", "modified", "effective") and ranked and ranked[0] is not None:
+            assert ranked == sorted(ranked, reverse=True)
