@@ -368,3 +368,27 @@ def test_batch_pages_are_ordered_contiguous_and_filtered(spark):
         ranked = [r["score"] for r in rows if not r["elevated"]]
         if q["sort_on"] not in ("created", "modified", "effective") and ranked and ranked[0] is not None:
             assert ranked == sorted(ranked, reverse=True)
+
+
+def test_quarantined_events_are_never_applied(spark):
+    from spindex.plans.changes import applied_index
+    from spindex.sources.tables import SCHEMAS, SNAPSHOT_DDL
+
+    t0 = dt.datetime(2024, 6, 1, 8, 0, 0)
+    good = "a" * 32
+
+    def snap(path):
+        return {"object_id": "o", "portal_type": "Document", "review_state": "published", "title": "T",
+                "description": None, "body_text": None, "subject": None, "language": "it",
+                "physical_path": path, "allowed_roles": ["Anonymous"], "exclude_from_search": None,
+                "modified": t0, "effective": None, "expires": None}
+
+    # made-up change-log rows: one valid, one with a malformed uid, one without a path
+    feed = spark.createDataFrame([
+        (1, t0, good, "INDEX", None, "u", snap(["", "portale", "o"])),
+        (2, t0, "NOT-A-UID", "INDEX", None, "u", snap(["", "portale", "o"])),
+        (3, t0, "b" * 32, "INDEX", None, "u", snap([])),
+    ], SCHEMAS["change_feed"])
+    index = spark.createDataFrame([], "uid string, title string, modified timestamp")
+    assert SNAPSHOT_DDL in SCHEMAS["change_feed"]
+    assert {r["uid"] for r in applied_index(index, feed).collect()} == {good}
