@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC instants, AQE re-planning and skew handling.
@@ -52,17 +53,15 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and continue from the written rows.
+    """Write ``df`` once as a Parquet table in the shared folder and continue from the written rows.
 
     Used where one intermediate feeds several branches of a plan: each branch
-    scans the written rows instead of recomputing the whole lineage, and a lost
-    executor costs a re-read of shared storage, not a recomputation.
+    scans the written table (with column pruning and pushed filters) instead
+    of recomputing the whole lineage, the rows are computed exactly once, no
+    executor memory holds them, and a lost executor costs a re-read of shared
+    storage, not a recomputation.
     """
-    work_dir(df.sparkSession)
-    # A reliable checkpoint computes its input once for the job and once more
-    # for the write unless the input is kept: keep it for the duration only.
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return kept.checkpoint(eager=True)
-    finally:
-        kept.unpersist()
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
