@@ -50,3 +50,30 @@ def parse_start(s: Column) -> Column:
         .when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"),
               F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'")))
     )
+
+
+def parse_index_date(s: Column) -> Column:
+    """Index date text back to an instant: years below 1000 may come without
+    leading zeros ('900-01-01T…'), and a fraction of a second is optional."""
+    t = F.trim(s)
+    year, rest = F.regexp_extract(t, r"^(-?[0-9]+)(-.*)$", 1), F.regexp_extract(t, r"^(-?[0-9]+)(-.*)$", 2)
+    padded = F.when(year != "", F.concat(F.lpad(year, 4, "0"), rest)).otherwise(t)
+    return F.coalesce(F.try_to_timestamp(padded, F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'")),
+                      F.try_to_timestamp(padded, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")),
+                      F.try_to_timestamp(padded, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")))
+
+
+def parse_range_text(s: Column) -> Column:
+    """'<from> TO <to>' (either bound '*' for open) -> struct(lo, hi) of instants.
+
+    A bound is index date text or a plain date (midnight).  Text that is not a
+    range gives NULL, so callers can fall back to a single-value filter.
+    """
+    m = r"^\s*\[?\s*(\S+)\s+TO\s+(\S+?)\s*\]?\s*$"
+    lo, hi = F.regexp_extract(s, m, 1), F.regexp_extract(s, m, 2)
+
+    def bound(b: Column) -> Column:
+        return F.when(b == "*", F.lit(None).cast("timestamp")).otherwise(
+            F.coalesce(parse_index_date(b), parse_start(b)))
+
+    return F.when(s.rlike(m), F.struct(bound(lo).alias("lo"), bound(hi).alias("hi")))

@@ -54,3 +54,19 @@ def drop_ignored_columns(df: DataFrame) -> DataFrame:
 
 def indexed_field_names(field_registry: DataFrame) -> DataFrame:
     return field_registry.where(F.col("indexed")).select(F.col("name"))
+
+
+# Attributes of a schema file's <field> elements (XML attributes carry a '_' prefix).
+XML_FIELD_SCHEMA = "_name string, _type string, _multiValued boolean, _indexed boolean, _stored boolean"
+
+
+def read_field_registry_xml(spark, path: str) -> DataFrame:
+    """Field registry (name, field_type, multi_valued, indexed, stored) from the <field>
+    elements of an index schema file; a missing flag takes the schema default
+    (single-valued, indexed, stored).  Dynamic fields and field types are not fields."""
+    raw = (spark.read.format("xml").option("rowTag", "field").schema(XML_FIELD_SCHEMA).load(path)
+           .where(F.col("_name").isNotNull()))
+    return raw.select(F.col("_name").alias("name"), F.col("_type").alias("field_type"),
+                      F.coalesce("_multiValued", F.lit(False)).alias("multi_valued"),
+                      F.coalesce("_indexed", F.lit(True)).alias("indexed"),
+                      F.coalesce("_stored", F.lit(True)).alias("stored"))

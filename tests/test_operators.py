@@ -392,3 +392,66 @@ def test_quarantined_events_are_never_applied(spark):
     index = spark.createDataFrame([], "uid string, title string, modified timestamp")
     assert SNAPSHOT_DDL in SCHEMAS["change_feed"]
     assert {r["uid"] for r in applied_index(index, feed).collect()} == {good}
+
+
+def test_index_date_text_round_trips(spark):
+    from spindex.functions.dates import iso_text, parse_index_date, whole_seconds
+
+    c = Tables(spark, data_dir("sf0.01")).content_objects
+    back = c.select(whole_seconds(F.col("modified")).alias("want"),
+                    parse_index_date(iso_text(F.col("modified"))).alias("got"))
+    assert back.where(~F.col("got").eqNullSafe(F.col("want"))).count() == 0
+    # short years and fractions of a second, as a server may render them
+    samples = spark.createDataFrame([("900-05-01T10:00:00Z",), ("2024-05-01T10:00:00.250Z",),
+                                     ("2024-05-01",), ("later",)], "s string")
+    got = [r["t"] for r in samples.select(parse_index_date(F.col("s")).alias("t")).collect()]
+    assert got[0] == dt.datetime(900, 5, 1, 10, 0, 0)
+    assert got[1] == dt.datetime(2024, 5, 1, 10, 0, 0, 250000)
+    assert got[2] is None and got[3] is None
+
+
+def test_range_text_parses_open_and_closed_bounds(spark):
+    from spindex.functions.dates import parse_range_text
+
+    df = spark.createDataFrame([("2024-01-01T00:00:00Z TO 2024-02-01T00:00:00Z",), ("* TO 2024-03-05",),
+                                ("[2024-03-05 TO *]",), ("2024-03-05",)], "s string")
+    got = [r["r"] for r in df.select(parse_range_text(F.col("s")).alias("r")).collect()]
+    assert (got[0]["lo"], got[0]["hi"]) == (dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1))
+    assert (got[1]["lo"], got[1]["hi"]) == (None, dt.datetime(2024, 3, 5))
+    assert (got[2]["lo"], got[2]["hi"]) == (dt.datetime(2024, 3, 5), None)
+    assert got[3] is None
+
+
+def test_update_chain_keys_blanks_and_names(spark):
+    from spindex.functions.updates import update_chain
+
+    # made-up rows: a missing key, a blank key, blank text and an empty list
+    rows = [(None, "/a/b", "x", ["s"]), ("  ", "/a/c", "  ", []), ("k1", "/a/d", "y", None)]
+    df = spark.createDataFrame(rows, "uid string, path string, `title text` string, `sub/ject` array<string>")
+    once = update_chain(df, "uid", ["path"]).collect()
+    twice = update_chain(df, "uid", ["path"]).collect()
+    assert once == twice
+    assert once[0].__fields__ == ["uid", "path", "title_text", "sub_ject"]
+    keys = [r["uid"] for r in once]
+    assert keys[2] == "k1" and len(keys[0]) == 64 and keys[0] != keys[1]
+    assert once[1]["title_text"] is None and once[1]["sub_ject"] is None and once[0]["sub_ject"] == ["s"]
+
+
+def test_field_registry_read_from_schema_xml(spark):
+    from spindex.sources.registry import read_field_registry_xml, registry_schema
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # a made-up schema file
+    with open(os.path.join(folder, "schema.xml"), "w") as fh:
+        fh.write('<?xml version="1.0"?>\n<schema name="t">\n'
+                 '<field name="UID" type="string" indexed="true" stored="true" required="true"/>\n'
+                 '<field name="Subject" type="string" multiValued="true"/>\n'
+                 '<field name="SearchableText" type="text_it" stored="false"/>\n'
+                 '<field name="ignored_x" type="string"/>\n'
+                 '<dynamicField name="*_i" type="pint"/>\n</schema>\n')
+    reg = read_field_registry_xml(spark, os.path.join(folder, "schema.xml"))
+    got = {r["name"]: (r["field_type"], r["multi_valued"], r["indexed"], r["stored"]) for r in reg.collect()}
+    assert got == {"UID": ("string", False, True, True), "Subject": ("string", True, True, True),
+                   "SearchableText": ("text_it", False, True, False), "ignored_x": ("string", False, True, True)}
+    schema = {r["name"]: r["spark_type"] for r in registry_schema(reg).collect()}
+    assert schema == {"UID": "string", "Subject": "array<string>", "SearchableText": "string"}
