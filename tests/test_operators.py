@@ -455,3 +455,13 @@ def test_field_registry_read_from_schema_xml(spark):
                    "SearchableText": ("text_it", False, True, False), "ignored_x": ("string", False, True, True)}
     schema = {r["name"]: r["spark_type"] for r in registry_schema(reg).collect()}
     assert schema == {"UID": "string", "Subject": "array<string>", "SearchableText": "string"}
+
+
+def test_ranking_from_published_postings_equals_rebuilt(spark):
+    from spindex.plans import search
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    folder = data_dir("sf0.01")
+    analysis.postings_table(spark, folder, store_root=root).count()
+    reused = normalise(search.bm25_top20(spark, folder, postings_root=root).collect())
+    assert reused and reused == normalise(search.bm25_top20(spark, folder).collect())
