@@ -465,3 +465,35 @@ def test_ranking_from_published_postings_equals_rebuilt(spark):
     analysis.postings_table(spark, folder, store_root=root).count()
     reused = normalise(search.bm25_top20(spark, folder, postings_root=root).collect())
     assert reused and reused == normalise(search.bm25_top20(spark, folder).collect())
+
+
+def test_default_site_scope_applies_only_at_the_root_without_sites(spark):
+    from spindex.operators.filters import request_clauses
+
+    # made-up requests: root without sites, root with 'null', a sub-path, an explicit site
+    req = spark.createDataFrame(
+        [(1, None, None), (2, ["null"], "/portale"), (3, [], "/portale/news"), (4, ["Other"], None),
+         (5, [], "/portale")],
+        "qid long, sites array<string>, path string")
+    for c, t in [("portal_types", "array<string>"), ("subjects", "array<string>"), ("subject_operator", "string"),
+                 ("created_min", "timestamp"), ("created_max", "timestamp"), ("as_of", "timestamp"),
+                 ("privileged", "boolean")]:
+        req = req.withColumn(c, F.lit(None).cast(t))
+    got = {r["qid"]: r["r_sites"] for r in request_clauses(req, ["Valmonte", "Valmonte EN"]).collect()}
+    assert got == {1: ["Valmonte", "Valmonte EN"], 2: None, 3: None, 4: ["Other"], 5: ["Valmonte", "Valmonte EN"]}
+    plain = {r["qid"]: r["r_sites"] for r in request_clauses(req).collect()}
+    assert plain == {1: None, 2: None, 3: None, 4: ["Other"], 5: None}
+
+
+def test_rule_set_choice(spark):
+    from spindex.operators.elevate import winning_rule_from_sets
+
+    # made-up pinned-result rules and requests
+    local = spark.createDataFrame([(1, ["news"], ["l1"])], "group_no int, keywords array<string>, uids array<string>")
+    shared = spark.createDataFrame([(1, ["news"], ["s1"])], "group_no int, keywords array<string>, uids array<string>")
+    req = spark.createDataFrame([(1, "latest news", ["Valmonte"]), (2, "latest news", None),
+                                 (3, "news", ["null"])], "qid long, query_text string, sites array<string>")
+    got = {r["qid"]: r["uids"] for r in winning_rule_from_sets(req, local, shared).collect()}
+    assert got == {1: ["l1"], 2: ["s1"], 3: ["s1"]}
+    only_local = {r["qid"]: r["uids"] for r in winning_rule_from_sets(req, local).collect()}
+    assert only_local == {1: ["l1"], 2: ["l1"], 3: ["l1"]}
