@@ -7,6 +7,8 @@ import os
 import random
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from conftest import data_dir, normalise
@@ -167,7 +169,8 @@ def test_apply_change_feed_keeps_previous_snapshot_until_complete(spark):
     assert store.read().count() == out.count()
 
 
-def test_filtered_pages_match_brute_force(spark):
+@pytest.mark.parametrize("depths", [(0, 1, 5, 40, 700), (0, 1, 5, 40, 200), (1, 3)])
+def test_filtered_pages_match_brute_force(spark, depths):
     from spindex.operators.paging import filtered_pages
 
     rnd = random.Random(11)
@@ -183,7 +186,7 @@ def test_filtered_pages_match_brute_force(spark):
     reqs = []
     for q in range(60):
         src, ord_ = rnd.choice([("hot", "a"), ("hot", "a"), ("hot", "b"), ("cold", "a"), ("none", "a")])
-        reqs.append((q, src, ord_, rnd.choice([0, 1, 5, 40, 700]), rnd.randint(0, 9)))
+        reqs.append((q, src, ord_, rnd.choice(depths), rnd.randint(0, 9)))
     requests = spark.createDataFrame(reqs, "qid long, src string, ord string, need int, lim int")
     excluded = [(q, f"h{j:04d}") for q in range(0, 60, 3) for j in range(0, 100, 7)]
     exclude = spark.createDataFrame(excluded, "qid long, uid string")
