@@ -500,3 +500,26 @@ def test_rule_set_choice(spark):
     assert got == {1: ["l1"], 2: ["s1"], 3: ["s1"]}
     only_local = {r["qid"]: r["uids"] for r in winning_rule_from_sets(req, local).collect()}
     assert only_local == {1: ["l1"], 2: ["l1"], 3: ["l1"]}
+
+
+def test_top_k_is_the_same_beyond_the_group_limit_threshold(spark):
+    from spindex.operators import ranking as R
+
+    rnd = random.Random(5)
+    # a hot group and small ones, with tied scores
+    rows = [("hot", f"u{i:04d}", float(rnd.randint(0, 30))) for i in range(400)]
+    rows += [(f"g{j}", f"v{j}{i}", float(i % 4)) for j in range(5) for i in range(6)]
+    df = spark.createDataFrame(rows, "qkey string, uid string, score double")
+    limited = normalise(R.top_k(df, 25).collect())
+    key = "spark.sql.optimizer.windowGroupLimitThreshold"
+    old = spark.conf.get(key, "1000")
+    spark.conf.set(key, "10")
+    try:
+        ranged = normalise(R.top_k(df, 25).collect())
+    finally:
+        spark.conf.set(key, old)
+    want = []
+    for g in sorted({r[0] for r in rows}):
+        ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:25]
+        want += [(g, u, s, i + 1) for i, (_, u, s) in enumerate(ordered)]
+    assert limited == ranged == normalise(want)
