@@ -1 +1,57 @@
-"""Clean a document corpus and pack it for training: one stage after another."""
+"""Clean a document corpus and pack it for training.
+
+Each stage takes the documents that the one before it kept and returns them with
+the same columns; the last returns the packed pieces. ``run`` writes every
+stage's result to the shared folder, so a lost executor costs one stage at most.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from spindex.llm import language, leaks, near_copies, packing, secrets
+from spindex.session import materialize
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that are in none of the corpus's languages, or in no language."""
+    return language.known_language(docs)
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near copies."""
+    return near_copies.without_copies(docs)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that hold a benchmark item, word for word or edited."""
+    return leaks.without_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
+def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Replace passwords, keys and random strings in texts; every document stays."""
+    hidden = docs.withColumn("text", secrets.masked(F.col("text"), secrets.vocabulary_path()))
+    return hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else hidden
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Pack the documents' tokens into training sequences."""
+    return packing.pack(docs, packing.vocabulary_path())
+
+
+STAGES = [
+    ("language", keep_known_languages),
+    ("near copies", drop_near_copies),
+    ("benchmark leaks", drop_benchmark_leaks),
+    ("secrets", mask_secrets),
+    ("packing", pack_sequences),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the documents in ``sf_dir``."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    for _, stage in STAGES[:-1]:
+        docs = materialize(stage(spark, docs, sf_dir))
+    return STAGES[-1][1](spark, docs, sf_dir)
