@@ -5,10 +5,10 @@ what two documents share. Only a small part of that product can reach the
 wanted similarity:
 
 * Documents with equal sets are one row of the matrix.
-* Two sets of similarity t share an n-gram among the first (1 - t) of each, in
-  any fixed order of n-grams. With n-grams that many documents have put last,
-  rows that meet there are few; they are linked into clusters, and only rows of
-  one cluster are multiplied.
+* Two similar sets differ in few n-grams. Where each set is cut by the values of
+  its n-grams into more parts than that, at least one part is the same in both.
+  Rows that have a part in common are linked into clusters, and only rows of one
+  cluster are multiplied.
 * A cluster is cut into blocks of rows ordered by size. Block pairs whose sizes
   differ too much are left out, and in the others overlaps are counted n-gram by
   n-gram, and pairs below the bound that their sizes give are discarded.
@@ -34,8 +34,6 @@ from spindex.session import materialize
 N, PERCENT = 5, 80
 #: N-grams that a task gathers before it sorts them.
 CHUNK = 2_000_000
-#: N-grams that are put last in the order, at most: the most frequent ones. Any choice gives the same links.
-COMMON = 1_000_000
 #: Bits of the filter that keeps rows without a cluster out of the shuffle.
 FILTER_BITS = 26
 #: Rows and n-grams of a block.
@@ -67,72 +65,60 @@ def _set_id(grams: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(grams.tobytes()) - 2**63
 
 
-def _first(size: int) -> int:
-    """How many n-grams of a set to look at, so that no similar set is missed."""
-    return size - -(-size * PERCENT // 100) + 1
+def _mix(x: np.ndarray) -> np.ndarray:
+    x = x * np.uint64(0x9E3779B97F4A7C15)
+    return x ^ x >> np.uint64(32)
 
 
-def common_ngrams(docs: DataFrame) -> np.ndarray:
-    """Hashes of the n-grams that most documents have, the most frequent last.
+def part_names(grams: np.ndarray) -> np.ndarray:
+    """Hashes of parts of a set; any similar set has one of them too.
 
-    Every task counts over its documents and names those that several of them
-    have; the counts are summed.
+    Sets of up to 2^c n-grams are cut into 2^c / 3 parts, and a set that is
+    similar to some of the next class is cut for both. A part of one n-gram
+    often has an equal by chance, so these count only if the others may all
+    differ. The few small sets of which even every part may differ add their
+    first n-grams: similar sets share one of those.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, held, size = _Hashes(), [], 0
-
-        def tally() -> pa.RecordBatch:
-            gram, n = np.unique(np.concatenate([np.empty(0, np.uint64), *held]), return_counts=True)
-            often = n >= 4
-            return pa.RecordBatch.from_arrays([pa.array(gram[often].view(np.int64)), pa.array(n[often])], ["gram", "n"])
-
-        for batch in batches:
-            for text in batch["text"]:
-                held.append(ngram_set(text.as_py(), words))
-                size += len(held[-1])
-                if size >= CHUNK:
-                    yield tally()
-                    held, size = [], 0
-        yield tally()
-
-    found = (docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-             .orderBy(F.desc("n"), "gram").limit(COMMON).toArrow())
-    return found["gram"].to_numpy()[::-1].view(np.uint64)
-
-
-def _stars(grams: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The smallest set of each n-gram, and an edge to it from each other set that has the n-gram."""
-    order = np.lexsort((sets, grams))
-    grams, sets = grams[order], sets[order]
-    first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[:len(grams)])
-    head = np.repeat(sets[first], np.diff(np.append(first, len(grams))))
-    edges = np.unique(np.stack([sets, head])[:, sets != head], axis=1)
-    return grams[first], sets[first], edges[0], edges[1]
-
-
-def _candidates(docs: DataFrame, common: np.ndarray, parts: int) -> DataFrame:
-    """Edges ``a``, ``b`` that connect all sets that share one of their first n-grams.
-
-    Each task links its own sets first and passes on one set for each n-gram,
-    so an n-gram that many documents have makes as many rows as there are tasks.
+    n, names = len(grams), []
+    differ = n * (100 - PERCENT) // PERCENT  # from any similar set, at most
+    for c in {n.bit_length(), (n * 100 // PERCENT).bit_length()}:
+        part = (grams >> np.uint64(32)) * np.uint64(max(1, 2**c // 3)) >> np.uint64(32)
+        start = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+        size, name = np.diff(np.append(start, n)), _mix(np.add.reduceat(_mix(grams), start))
+        if (size > 1).sum() > differ:
+            name = name[size > 1]
+        elif len(start) <= differ:
+            names.append(grams[:n - -(-n * PERCENT // 100) + 1])
+        names.append(name)
+    return np.unique(np.concatenate(names))
+
+
+def _stars(names: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The smallest set of each name, and edges (2 rows) to it from each other set that has the name."""
+    order = np.lexsort((sets, names))
+    names, sets = names[order], sets[order]
+    first = np.flatnonzero(np.append(True, names[1:] != names[:-1])[:len(names)])
+    head = np.repeat(sets[first], np.diff(np.append(first, len(names))))
+    return names[first], sets[first], np.unique(np.stack([sets, head])[:, sets != head], axis=1)
+
+
+def _candidates(docs: DataFrame, tasks: int) -> DataFrame:
+    """Edges ``a``, ``b`` that connect all sets with a part in common.
+
+    Each task links its own sets first and passes on one set for each name, so a
+    part that many documents have makes as many rows as there are tasks.
     """
-    order = np.argsort(common)
-    ranked = common[order]
-
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, seen, held, size = _Hashes(), set(), [], 0
 
-        def pack() -> Iterator[pa.RecordBatch]:
-            grams = np.concatenate([np.empty(0, np.uint64), *[g for g, _ in held]])
-            sets = np.repeat(np.array([s for _, s in held], dtype=np.int64), [len(g) for g, _ in held])
-            grams, sets, a, b = _stars(grams, sets)
-            part = (grams >> np.uint64(40)).astype(np.int64) % parts
-            by = np.argsort(part, kind="stable")
-            cuts = np.searchsorted(part[by], np.arange(parts + 1))
-            rows = [(int(p), grams[at].tobytes(), sets[at].tobytes()) for p in range(parts) if len(at := by[cuts[p]:cuts[p + 1]])]
-            if len(a):
-                rows.append((int(a[0]) % parts, b"", np.stack([a, b]).tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else ((), (), ()), (pa.int32(), pa.binary(), pa.binary()))], ["part", "grams", "sets"])
+        def pack() -> pa.RecordBatch:
+            names, sets, edges = _stars(np.concatenate([np.empty(0, np.uint64), *[n for n, _ in held]]),
+                                        np.repeat(np.array([s for _, s in held], dtype=np.int64), [len(n) for n, _ in held]))
+            cuts = np.searchsorted((names >> np.uint64(32)) * np.uint64(tasks) >> np.uint64(32), np.arange(tasks + 1))
+            rows = [(k, names[a:b].tobytes(), sets[a:b].tobytes()) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+            if edges.size:
+                rows.append((int(edges[0, 0]) % tasks, b"", edges.tobytes()))
+            return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int32(), pa.binary(), pa.binary()))], ["task", "names", "sets"])
 
         for batch in batches:
             for text in batch["text"]:
@@ -141,29 +127,26 @@ def _candidates(docs: DataFrame, common: np.ndarray, parts: int) -> DataFrame:
                 if not len(grams) or name in seen:
                     continue
                 seen.add(name)
-                at = np.minimum(np.searchsorted(ranked, grams), max(0, len(ranked) - 1))
-                rank = np.where(ranked[at] == grams, order[at] + 1, 0) if len(ranked) else np.zeros(len(grams), np.int64)
-                held.append((grams[np.argsort(rank, kind="stable")[:_first(len(grams))]], name))
+                held.append((part_names(grams), name))
                 size += len(held[-1][0])
                 if size >= CHUNK:
-                    yield from pack()
+                    yield pack()
                     held, size, seen = [], 0, set()
-        yield from pack()
+        yield pack()
 
     def meet(table: pa.Table) -> pa.Table:
-        grams, sets, edges = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty((2, 0), np.int64)]
-        for g, s in zip(table["grams"], table["sets"]):
-            g, s = np.frombuffer(g.as_py(), np.uint64), np.frombuffer(s.as_py(), np.int64)
-            if len(g):
-                grams.append(g)
+        names, sets, edges = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty((2, 0), np.int64)]
+        for n, s in zip(table["names"], table["sets"]):
+            s = np.frombuffer(s.as_py(), np.int64)
+            if len(n.as_py()):
+                names.append(np.frombuffer(n.as_py(), np.uint64))
                 sets.append(s)
             else:
                 edges.append(s.reshape(2, -1))
-        _, _, a, b = _stars(np.concatenate(grams), np.concatenate(sets))
-        edges = np.concatenate([*edges, np.stack([a, b])], axis=1)
+        edges = np.concatenate([*edges, _stars(np.concatenate(names), np.concatenate(sets))[2]], axis=1)
         return pa.table({"a": edges[0], "b": edges[1]})
 
-    return docs.select("text").mapInArrow(link, "part int, grams binary, sets binary").groupBy("part").applyInArrow(meet, "a long, b long")
+    return docs.select("text").mapInArrow(link, "task int, names binary, sets binary").groupBy("task").applyInArrow(meet, "a long, b long")
 
 
 class BitFilter:
@@ -207,20 +190,20 @@ def _described(docs: DataFrame, wanted: BitFilter) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, "doc_id long, n long, set_id long, grams binary")
 
 
-def _blocks(sets: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Deal the sets of each cluster to ``task``s, so that any two that can be similar meet in one.
+def _blocks(sizes: DataFrame) -> DataFrame:
+    """Deal the sets of each cluster (``set_id``, ``n``, ``label``) to ``task``s, so that any two that can be similar meet in one.
 
     Clusters that fit one block are put together to fill tasks. Sets of larger
     ones are classed by size, so that similar ones are in the same class or in
     adjacent ones, and each pair of blocks from such classes is a task.
     """
-    members = materialize(sets.join(clusters, "set_id").withColumn("class", F.floor(F.log("n") / log(1.01 * 100 / PERCENT))))
+    members = materialize(sizes.withColumn("class", F.floor(F.log("n") / log(1.01 * 100 / PERCENT))))
     need = lambda: F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n") / BLOCK_GRAMS)).cast("int")
-    whole = members.groupBy("label").agg(need().alias("blocks"), F.count("*").alias("rows"), F.sum("n").alias("grams"))
+    whole = materialize(members.groupBy("label").agg(need().alias("blocks"), F.count("*").alias("rows"), F.sum("n").alias("grams")))
     total = whole.where("blocks = 1").agg(F.sum("rows"), F.sum("grams")).first()
     tasks = int(max((total[0] or 0) / BLOCK_ROWS, (total[1] or 0) / BLOCK_GRAMS)) + 1
     small = (members.join(whole.where("blocks = 1").select("label"), "label")
-             .select(F.concat(F.lit("all "), F.pmod(F.xxhash64("label"), F.lit(tasks))).alias("task"), F.lit(0).alias("side"), "set_id", "grams"))
+             .select("set_id", F.concat(F.lit("all "), F.pmod(F.xxhash64("label"), F.lit(tasks))).alias("task"), F.lit(0).alias("side")))
 
     classes = materialize(members.join(whole.where("blocks > 1").select("label"), "label").groupBy("label", "class").agg(need().alias("blocks")))
     above = classes.select("label", (F.col("class") - 1).alias("class"), F.col("blocks").alias("above"))
@@ -232,7 +215,7 @@ def _blocks(sets: DataFrame, clusters: DataFrame) -> DataFrame:
                  transform(sequence(0, blocks - 1), j -> struct(class AS low, least(own, j) AS i, class AS high, greatest(own, j) AS j, int(own > j) AS side)),
                  transform(filter(sequence(0, above), j -> j < above), j -> struct(class AS low, own AS i, class + 1 AS high, j AS j, 0 AS side)),
                  transform(filter(sequence(0, below), j -> j < below), j -> struct(class - 1 AS low, j AS i, class AS high, own AS j, 1 AS side)))""")))
-             .select(F.concat_ws(" ", "label", "pair.low", "pair.i", "pair.high", "pair.j").alias("task"), "pair.side", "set_id", "grams"))
+             .select("set_id", F.concat_ws(" ", "label", "pair.low", "pair.i", "pair.high", "pair.j").alias("task"), "pair.side"))
     return small.unionByName(large)
 
 
@@ -281,11 +264,12 @@ def _multiply(table: pa.Table) -> pa.Table:
 
 def _groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each document's ``doc_id, n, set_id``, and for each set the smallest ``doc_id`` of its component and its documents' number."""
-    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), docs.rdd.getNumPartitions())
-    clusters = components(_candidates(docs, common_ngrams(docs), parts)).select(F.col("node").alias("set_id"), "label")
+    tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), docs.rdd.getNumPartitions())
+    clusters = components(_candidates(docs, tasks)).select(F.col("node").alias("set_id"), "label")
     described = materialize(_described(docs, BitFilter(clusters.select("set_id"))))
-    sets = described.where("grams IS NOT NULL").select("set_id", "n", "grams")
-    links = _blocks(sets, clusters).groupBy("task").applyInArrow(_multiply, "a long, b long")
+    sets = described.where("grams IS NOT NULL")
+    blocks = _blocks(sets.groupBy("set_id").agg(F.first("n").alias("n")).join(clusters, "set_id"))
+    links = sets.select("set_id", "grams").join(blocks, "set_id").groupBy("task").applyInArrow(_multiply, "a long, b long")
     label = components(links).select(F.col("node").alias("set_id"), "label")
     members = materialize(described.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("docs"))
                           .join(label, "set_id", "left").withColumn("label", F.coalesce("label", "set_id")))
