@@ -17,21 +17,20 @@ def components(edges: DataFrame) -> DataFrame:
     edges get no row.
     """
     edges = materialize(edges.where("a != b").distinct())
-    labels, turn = None, 0
+    turns: list[DataFrame] = []
     while not edges.isEmpty():
-        rank = lambda c: F.struct(F.xxhash64(F.col(c), F.lit(turn)), F.col(c).alias("id"))
+        rank = lambda c: F.struct(F.xxhash64(F.col(c), F.lit(len(turns))), F.col(c).alias("id"))
         both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         heads = materialize(both.groupBy("a").agg(F.min(rank("b")).alias("near"))
                             .select(F.col("a").alias("node"), F.least(rank("a"), F.col("near"))["id"].alias("head")))
         of = lambda c: heads.select(F.col("node").alias(c), F.col("head").alias(f"{c}_head"))
         edges = materialize(edges.join(of("a"), "a").join(of("b"), "b")
                             .select(F.col("a_head").alias("a"), F.col("b_head").alias("b")).where("a != b").distinct())
-        if labels is None:
-            labels = heads.select("node", F.col("head").alias("label"))
-        else:
-            moved = heads.select(F.col("node").alias("label"), "head")
-            labels = materialize(labels.join(moved, "label", "left").select("node", F.coalesce("head", "label").alias("label")))
-        turn += 1
-    if labels is None:
+        turns.append(heads)
+    if not turns:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("label"))
-    return labels
+    labels = turns.pop()
+    while turns:  # from the last turn back to the first, which has all nodes
+        labels = labels.select(F.col("node").alias("head"), F.col("head").alias("label"))
+        labels = turns.pop().join(labels, "head", "left").select("node", F.coalesce("label", "head").alias("head"))
+    return materialize(labels.select("node", F.col("head").alias("label")))
