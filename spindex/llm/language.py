@@ -89,10 +89,13 @@ def _normal(logs: Column) -> Column:
 
 def _hint(said: Column, languages: list[str], trust: float) -> Column:
     """Logarithms of the chance that a page of each language says so; none for unknown words."""
-    other = math.log((1 - trust) / max(1, len(languages) - 1))
+    silent = F.array(*[F.lit(0.0)] * len(languages))
+    if len(languages) == 1:
+        return silent
+    other = math.log((1 - trust) / (len(languages) - 1))
     rows = {name: [math.log(trust) if x == name else other for x in languages] for name in languages if name != NONE}
-    table = F.create_map(*[x for name, row in rows.items() for x in (F.lit(name), F.array(*map(F.lit, row)))]) if rows else F.lit(None)
-    return F.coalesce(table[said], F.array(*[F.lit(0.0)] * len(languages)))
+    table = F.create_map(*[x for name, row in rows.items() for x in (F.lit(name), F.array(*map(F.lit, row)))])
+    return F.coalesce(table[said], silent)
 
 
 def _shares(posterior: DataFrame, languages: list[str], strength: float) -> DataFrame:
