@@ -32,8 +32,8 @@ from spindex.llm.graph import components
 from spindex.session import materialize
 
 N, PERCENT = 5, 80
-#: N-grams that a task gathers before it sorts them.
-CHUNK = 2_000_000
+#: Names of parts that a task gathers before it sorts them.
+CHUNK = 1_000_000
 #: Bits of the filter that keeps rows without a cluster out of the shuffle.
 FILTER_BITS = 26
 #: Rows and n-grams of a block.
@@ -42,7 +42,7 @@ BLOCK_ROWS, BLOCK_GRAMS = 4096, 4_000_000
 
 class _Hashes(dict):
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 200_000:
             self.clear()
         self[word] = h = xxhash.xxh3_64_intdigest(word)
         return h

@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 
 from spindex.session import materialize
 
-#: Encoded words that a Python worker remembers.
-MEMO_WORDS = 600_000
+#: Encoded words that a task remembers.
+MEMO_WORDS = 300_000
 WORD_END = "</w>"
 
 
@@ -68,9 +68,10 @@ class WordEncoder:
         self.letters = tiktoken.Encoding(os.path.basename(path), pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
         self.ends = np.zeros(max(ranks.values()) + 1, dtype=bool)
         self.ends[[rank for token, rank in ranks.items() if token.endswith(b"\0") and len(token) > 1]] = True
-        self._restart()
+        self.forget()
 
-    def _restart(self) -> None:
+    def forget(self) -> None:
+        """Free the memory of encoded words."""
         self.known = {"": b"", ".": self._ids("."), ",": self._ids(",")}
 
     def _ids(self, text: str) -> bytes:
@@ -99,7 +100,7 @@ class WordEncoder:
         new = set(words).difference(self.known)
         if new:
             if len(self.known) + len(new) > MEMO_WORDS:
-                self._restart()
+                self.forget()
                 new = set(words).difference(self.known)
             self._learn(new)
         return b"".join(map(self.known.__getitem__, words))
@@ -135,6 +136,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, size: int, end_id: int = 1) -
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), *[pa.int64()] * 3, pa.int32(), pa.int64()))],
                                                  ["doc_id", "piece", "start", "length", "ids_crc32", "task", "nth"])
+        encoder.forget()  # the worker goes on to other tasks
 
     return docs.select("doc_id", "text").mapInArrow(cut, _PIECES)
 
