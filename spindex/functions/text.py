@@ -53,9 +53,18 @@ _FOLD_TO = "".join(SINGLE_CHAR_FOLDS[c] for c in _FOLD_FROM)
 TOKEN_SPLIT = r"[^\p{L}\p{N}]+"
 
 
+# Where words begin and end.
+WORD_EDGE = r"(?<=[\p{L}\p{N}])(?![\p{L}\p{N}])|(?<![\p{L}\p{N}])(?=[\p{L}\p{N}])"
+
+
+def fold_letters(col: Column) -> Column:
+    """Replace accented Latin letters by their base letter; every character keeps its place."""
+    return F.translate(col, _FOLD_FROM, _FOLD_TO)
+
+
 def fold_accents(col: Column) -> Column:
     """Replace accented Latin letters by their base letter, keeping case; expand ligatures."""
-    out = F.translate(col, _FOLD_FROM, _FOLD_TO)
+    out = fold_letters(col)
     for src, dst in MULTI_CHAR_FOLDS.items():
         out = F.replace(out, F.lit(src), F.lit(dst))
     return out
@@ -75,10 +84,6 @@ def drop_words(tokens: Column, words: list[str]) -> Column:
     return F.filter(tokens, lambda t: ~F.array_contains(stop, t))
 
 
-def lower_unicode(col: Column) -> Column:
-    return F.lower(col)
-
-
 def normalise_query(col: Column) -> Column:
     """Rule-matching form of a query: trailing '*' dropped, white space collapsed, trimmed, lower-cased."""
     no_star = F.regexp_replace(col, r"\*+$", "")

@@ -1,24 +1,18 @@
-"""Shared fixtures: one local Spark session, DuckDB views over the test tables, row comparison."""
+"""Shared fixtures: one local Spark session, DuckDB views over the test tables."""
 
 from __future__ import annotations
 
-import datetime as dt
 import glob
-import math
 import os
 import tempfile
 import time
-from decimal import Decimal
 
 import pytest
+from table_rows import data_dir
 
 from spindex.session import build_session
 
 
-def data_dir(scale: str = "sf0.01") -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     # Collected timestamps become naive datetimes in the process zone: pin it to UTC.
@@ -40,32 +34,3 @@ def duck():
         name = os.path.splitext(os.path.basename(path))[0]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
-    if isinstance(v, Decimal):
-        return round(float(v), 6)
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    return v
-
-
-def normalise(rows) -> list:
-    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
-
-
-def assert_same_rows(df, con, sql: str):
-    got = normalise(df.collect())
-    want = normalise(con.execute(sql).fetchall())
-    if got != want:
-        missing = [r for r in want if r not in got][:5]
-        extra = [r for r in got if r not in want][:5]
-        raise AssertionError(f"{len(got)} rows vs {len(want)} expected; missing {missing}; extra {extra}")

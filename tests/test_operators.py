@@ -11,8 +11,8 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir, normalise
-from spindex.functions.text import escape_query, fold_accents, quote
+from table_rows import data_dir, normalise
+from spindex.functions.text import MULTI_CHAR_FOLDS, SINGLE_CHAR_FOLDS, escape_query, fold_accents, quote
 from spindex.operators import counting as C
 from spindex.operators import maintain as M
 from spindex.operators.paging import positions
@@ -330,15 +330,28 @@ def test_highlight_snippets_match_brute_force(spark):
     got = {(r["qid"], r["uid"]): r["snippet"] for r in search.highlight_snippets(spark, folder).collect()}
     ctx = search.SearchContext(spark, folder)
     terms = {r["qid"]: r["terms"] for r in ctx.signatures().collect()}
-    text = {r["uid"]: r["ft"] for r in ctx.index.select(
-        "uid", F.lower(fold_accents(F.col("searchable_text"))).alias("ft")).collect()}
-    assert got
+    text = {r["uid"]: r["searchable_text"] for r in ctx.index.select("uid", "searchable_text").collect()}
+    fold = lambda t: "".join(SINGLE_CHAR_FOLDS.get(c, c) for c in t).lower()
+    expand = lambda t: fold("".join(MULTI_CHAR_FOLDS.get(c, c) for c in t))
+    assert got and any(fold(s) != s.replace("<em>", "").replace("</em>", "") for s in got.values())
     for (qid, uid), snippet in got.items():
-        pattern = r"(?<![\p{L}\p{N}])(" + "|".join(terms[qid]) + r")(?![\p{L}\p{N}])"
-        ft = text[uid]
-        m = regex.search(pattern, ft)
+        m = regex.search(r"(?<![\p{L}\p{N}])(" + "|".join(terms[qid]) + r")(?![\p{L}\p{N}])", fold(text[uid]))
         start = max(0, m.start() - 50) if m else 0
-        assert snippet == regex.sub(pattern, r"<em>\1</em>", ft[start:start + 100])
+        mark = lambda w: f"<em>{w[0]}</em>" if expand(w[0]) in terms[qid] else w[0]
+        assert snippet == regex.sub(r"[\p{L}\p{N}]+", mark, text[uid][start:start + 100])
+
+
+def test_filter_signatures_tell_microseconds_apart(spark):
+    from spindex.plans.requests import filter_counts
+
+    t = Tables(spark, data_dir("sf0.001"))
+    row = t.search_index.where("created IS NOT NULL").first()
+    at = row["created"]
+    request = t.search_requests.limit(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in t.search_requests.schema])
+    asked = [request.withColumns({"qid": F.lit(k).cast("long"), "privileged": F.lit(True), "portal_types": F.array(F.lit(row["portal_type"])),
+                                  "path": F.lit(row["path"]), "created_min": F.lit(at + dt.timedelta(microseconds=k)).cast("timestamp")}) for k in (0, 1)]
+    got = {r["qid"]: r["hits"] for r in filter_counts(asked[0].unionByName(asked[1]), t.search_index.where(F.col("uid") == row["uid"])).collect()}
+    assert got == {0: 1, 1: 0}
 
 
 def test_batch_pages_are_ordered_contiguous_and_filtered(spark):
