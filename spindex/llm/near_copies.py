@@ -34,6 +34,8 @@ from spindex.session import materialize
 N, PERCENT = 5, 80
 #: Names of parts that a task gathers before it sorts them.
 CHUNK = 1_000_000
+#: Documents that a task describes at a time.
+TOGETHER = 1000
 #: Bits of the filter that keeps rows without a cluster out of the shuffle.
 FILTER_BITS = 26
 #: Rows and n-grams of a block.
@@ -109,6 +111,7 @@ def _candidates(docs: DataFrame, tasks: int) -> DataFrame:
     part that many documents have makes as many rows as there are tasks.
     """
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()  # of tasks that this worker ran before
         words, seen, held, size = _Hashes(), set(), [], 0
 
         def pack() -> pa.RecordBatch:
@@ -173,19 +176,19 @@ class BitFilter:
 def _described(docs: DataFrame, wanted: BitFilter) -> DataFrame:
     """``doc_id``, size and id of each document's set; the set itself where it may be in a cluster, once for each task."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()  # of tasks that this worker ran before
         words, given = _Hashes(), set()
-        for batch in batches:
+        for part in (b.slice(at, TOGETHER) for b in batches for at in range(0, b.num_rows, TOGETHER)):
             rows = []
-            for text in batch["text"]:
+            for text in part["text"]:
                 grams = ngram_set(text.as_py(), words)
                 name = _set_id(grams) if len(grams) else None
                 full = name is not None and name not in given and name in wanted
                 if full:
                     given.add(name)
                 rows.append((len(grams), name, grams.tobytes() if full else None))
-            if rows:
-                yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary())))],
-                                                 ["doc_id", "n", "set_id", "grams"])
+            yield pa.RecordBatch.from_arrays([part["doc_id"], *(pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary())))],
+                                             ["doc_id", "n", "set_id", "grams"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, "doc_id long, n long, set_id long, grams binary")
 

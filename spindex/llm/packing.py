@@ -123,6 +123,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, size: int, end_id: int = 1) -
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()  # of tasks that this worker ran before
         encoder, task, seen = _encoder(vocabulary), TaskContext.get().partitionId(), defaultdict(int)
         for batch in batches:
             rows = []
