@@ -73,18 +73,6 @@ def weighted_before(values: DataFrame, probes: DataFrame, group: list[str] | Non
     return per_level.groupBy(*group, "_t", "_pt").agg(F.sum("n").cast("bigint").alias("n"))
 
 
-def count_before(values: DataFrame, value_col: str, probes: DataFrame, probe_col: str,
-                 inclusive: bool, group: list[str] | None = None) -> DataFrame:
-    """(*group, probe_col, n): values of the same group with value <= t (inclusive) or < t.
-
-    NULL values never count; probes that nothing precedes may be missing.
-    """
-    group = list(group or [])
-    vals = values.select(*group, F.col(value_col).alias("_v"), F.lit(1).alias("_w"), F.lit(0).alias("_vt"))
-    pr = probes.select(*group, F.col(probe_col).alias("_t"), F.lit(0 if inclusive else -1).alias("_pt"))
-    return weighted_before(vals, pr, group).select(*group, F.col("_t").alias(probe_col), "n")
-
-
 def live_rows(index: DataFrame) -> DataFrame:
     """Rows that can ever be visible: both dates set and effective <= expires."""
     return index.where(F.col("effective").isNotNull() & F.col("expires").isNotNull()
@@ -120,16 +108,6 @@ def visible_counts(index: DataFrame, probes: DataFrame, probe_col: str = "as_of"
         *group, F.col("_t").alias(probe_col), F.col("n").alias("visible"))
 
 
-def probe_counts(values: DataFrame, value_col: str, probes: DataFrame, probe_col: str,
-                 inclusive: bool, group: list[str] | None = None) -> DataFrame:
-    """Like ``count_before`` but every distinct probe gets a row (0 when nothing precedes it)."""
-    group = list(group or [])
-    distinct = probes.where(F.col(probe_col).isNotNull()).select(*group, probe_col).distinct()
-    got = count_before(values, value_col, probes, probe_col, inclusive, group)
-    return distinct.join(got, [*group, probe_col], "left").select(
-        *group, probe_col, F.coalesce("n", F.lit(0)).alias("n"))
-
-
 # Radix decomposition of an instant for two-dimensional counts: microseconds
 # shifted to be non-negative, split into 15 hexadecimal digits (top first).
 _RADIX_BITS = 4

@@ -45,14 +45,6 @@ def document_frequency(post: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("df"), F.sum("tf").cast("bigint").alias("cf"))
 
 
-def field_statistics(index: DataFrame, analyzer: Analyzer, fields=DEFAULT_FIELDS) -> dict:
-    """{field: (N, avgdl)} over all index rows (rows without text count with length 0)."""
-    toks = field_tokens(index, analyzer, fields)
-    rows = toks.groupBy("field").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("dl").alias("avgdl")).collect()
-    return {r["field"]: (int(r["n"]), float(r["avgdl"] or 0.0)) for r in rows}
-
-
 def term_positions(index: DataFrame, analyzer: Analyzer, field: str = "searchable_text") -> DataFrame:
     """(uid, term, positions) with 0-based positions after stop-word removal."""
     toks = index.select("uid", analyzer.tokens(F.col(field)).alias("tokens"))

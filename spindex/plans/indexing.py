@@ -204,15 +204,6 @@ def attachment_text_extract(spark: SparkSession, base_dir: str, max_bytes: int =
     return ext
 
 
-def index_attachments(spark: SparkSession, base_dir: str, max_bytes: int = MAX_ATTACHMENT_BYTES,
-                      store_root: str | None = None) -> DataFrame:
-    """Upsert the full text of attachment-bearing objects into the index and return the new index."""
-    t = Tables(spark, base_dir)
-    ext = extracted_attachments(t.content_objects, t.attachments, max_bytes)
-    return upsert_attachment_text(spark, t.search_index, ext,
-                                  store_root or f"{work_dir(spark)}/index_with_attachments")
-
-
 def date_iso_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Object dates as index date text (UTC, whole seconds, trailing Z)."""
     c = Tables(spark, base_dir).content_objects

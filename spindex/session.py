@@ -32,11 +32,6 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return spark
 
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Pin the settings whose absence changes results (time zone)."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for snapshots and stream checkpoints.
 

@@ -52,10 +52,6 @@ def drop_ignored_columns(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.startswith(IGNORED_PREFIXES)])
 
 
-def indexed_field_names(field_registry: DataFrame) -> DataFrame:
-    return field_registry.where(F.col("indexed")).select(F.col("name"))
-
-
 # Attributes of a schema file's <field> elements (XML attributes carry a '_' prefix).
 XML_FIELD_SCHEMA = "_name string, _type string, _multiValued boolean, _indexed boolean, _stored boolean"
 
