@@ -1,9 +1,10 @@
 """Find benchmark items that stand in training documents.
 
-Documents are searched for seeds, the word n-grams of each item that are rarest
-in the whole corpus, so that ordinary phrases raise no suspicion. Around a seed
-hit, Smith-Waterman alignment of the item with the text scores how much of the
-item is there, through words that were changed, added or left out.
+Documents are searched for seeds: every word n-gram of every item, because an
+edited copy may have kept any of them. Around a seed hit, Smith-Waterman
+alignment of the item with the text scores how much of the item is there, through
+words that were changed, added or left out. Ordinary phrases hit too, but most
+such texts lack half of the item's words and are passed over before alignment.
 
 Items are taken in blocks of a bounded number of words, each held by all tasks;
 documents never move.
@@ -16,7 +17,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,7 +64,9 @@ class Items:
         self.seeds, inverse = np.unique(np.concatenate([np.empty(0, np.int64), *grams]), return_inverse=True)
         self.owners = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
         self.places = np.concatenate([np.empty(0, np.int64), *[np.arange(len(g)) for g in grams]]).astype(np.int64)
-        self.of = inverse
+        order = np.argsort(inverse, kind="stable")
+        self.owners, self.places = self.owners[order], self.places[order]
+        self.first = np.searchsorted(inverse[order], np.arange(len(self.seeds) + 1))
 
     def _grams(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Keys of the n-grams whose words are all known, and their places."""
@@ -87,16 +89,14 @@ class Items:
         ok = self.seeds[found] == keys
         return found[ok], at[ok]
 
-    def keep_rare(self, counts: np.ndarray) -> None:
-        """Keep the rarer half of each item's n-grams, twelve at least, as its seeds."""
-        order = np.lexsort((self.places, counts[self.of], self.owners))
-        sizes = np.bincount(self.owners, minlength=len(self.ids))
-        rank = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        keep = order[rank < np.repeat(np.maximum(12, sizes // 2), sizes)]
-        keep = keep[np.argsort(self.of[keep], kind="stable")]
-        old, self.of = np.unique(self.of[keep], return_inverse=True)
-        self.seeds, self.owners, self.places = self.seeds[old], self.owners[keep], self.places[keep]
-        self.first = np.searchsorted(self.of, np.arange(len(old) + 1))
+    def _likely(self, items: list[int], numbers: np.ndarray, least: float) -> list[int]:
+        """Those of the items whose words stand in a text often enough for a score of ``least``."""
+        if not items:
+            return []
+        sizes = np.array([len(self.texts[i]) for i in items])
+        there = np.isin(np.concatenate([self.texts[i] for i in items]), numbers)
+        shared = np.add.reduceat(there.astype(np.int64), np.cumsum(sizes) - sizes)
+        return [items[k] for k in np.flatnonzero(shared >= least * sizes)]
 
     def leaks(self, text: str, least: float) -> list[dict]:
         """Items that a text holds, each once with its best score (1: word for word) and where that alignment ends."""
@@ -111,8 +111,8 @@ class Items:
                 # Starts in the same stretch of half an item share a window.
                 places.setdefault(item, set()).add((where - int(self.places[k])) // max(1, size // 2))
         out = []
-        for item, starts in places.items():
-            words = self.texts[item]
+        for item in self._likely(list(places), numbers, least):
+            words, starts = self.texts[item], places[item]
             half, best = max(1, len(words) // 2), (0.0, 0)
             for s in starts:
                 low = max(0, (s - 1) * half)
@@ -142,37 +142,17 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def _blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
+def compiled(items: DataFrame) -> Iterator[Items]:
+    """Blocks of items with their seeds."""
     block, words = [], 0
     for row in items.select("item_id", "text").where("text IS NOT NULL").toLocalIterator():
         block.append((row[0], row[1]))
         words += row[1].count(" ") + 1
         if words >= BLOCK_WORDS:
-            yield block
+            yield Items(block)
             block, words = [], 0
     if block:
-        yield block
-
-
-def compiled(docs: DataFrame, items: DataFrame) -> Iterator[Items]:
-    """Blocks of items with the seeds that are rare in ``docs``."""
-    for rows in _blocks(items):
-        block = Items(rows)
-
-        def count(batches: Iterator[pa.RecordBatch], block: Items = block) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(len(block.seeds), dtype=np.int64)
-            for batch in batches:
-                for text in batch["text"]:
-                    numbers = block.words.numbers(text.as_py() or "")
-                    total += np.bincount(np.unique(block.hits(numbers[numbers >= 0])[0]), minlength=len(total)) if len(total) else 0
-            at = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["seed", "docs"])
-
-        counts = np.zeros(len(block.seeds), dtype=np.int64)
-        for seed, n in docs.select("text").mapInArrow(count, "seed long, docs long").groupBy("seed").agg(F.sum("docs")).collect():
-            counts[seed] = n
-        block.keep_rare(counts)
-        yield block
+        yield Items(block)
 
 
 def leaks_in(text: Column, block: Items, least: float) -> Column:
@@ -190,10 +170,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = 0.5) -> DataFra
 
     ``score`` is the alignment score divided by the item's words, at least
     ``least``; ``end`` counts the document's words up to the end of the copy.
-    Null and empty texts, and items of fewer than three words, match nothing.
+    A copy has at least three words in a row as they stand in the item. Null and
+    empty texts, and items of fewer than three words, match nothing.
     """
     found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, score double, end long")
-    for block in compiled(docs, items):
+    for block in compiled(items):
         found = found.unionByName(docs.select("doc_id", F.explode(leaks_in(F.col("text"), block, least)).alias("leak")).select("doc_id", "leak.*"))
     return found
 
@@ -201,7 +182,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = 0.5) -> DataFra
 def without_leaks(docs: DataFrame, items: DataFrame, least: float = 0.5) -> DataFrame:
     """The documents that hold no item, with their columns."""
     columns = docs.columns
-    for block in compiled(docs, items):
+    for block in compiled(items):
         docs = docs.where(F.size(leaks_in(F.col("text"), block, least)) == 0)
     return docs.select(*[f"`{c}`" for c in columns])
 

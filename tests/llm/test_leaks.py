@@ -54,6 +54,21 @@ def test_copies_are_found_and_clean_texts_stay(spark, corpus):
     assert {r["doc_id"] for r in kept.collect()} == {d for d, _ in docs if d not in held} | {900, 901}
 
 
+def test_heavily_edited_copies_are_found(spark):
+    """15 to 25 % of the words replaced, evenly spread, and several copies of the same version."""
+    rng, docs, held = random.Random(12), [], set()
+    items = [(k, t) for k, t in made_up_items() if len(t.split()) > 8]
+    for item, text in items:
+        copy = text.split()
+        step = rng.choice([4, 5, 6])
+        copy[step - 1::step] = ["replaced"] * len(copy[step - 1::step])
+        for _ in range(3):
+            held.add((len(docs), item))
+            docs.append((len(docs), " ".join([*plain_text(rng, 50), *copy, *plain_text(rng, 50)])))
+    found = leaks.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == held
+
+
 def test_blocks_of_items_give_the_same(spark, corpus, monkeypatch):
     monkeypatch.setattr(leaks, "BLOCK_WORDS", 900)
     docs, held = corpus
