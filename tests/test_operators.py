@@ -386,6 +386,77 @@ def test_batch_pages_are_ordered_contiguous_and_filtered(spark):
             assert ranked == sorted(ranked, reverse=True)
 
 
+def test_batch_answers_boolean_texts_sorts_and_facets(spark):
+    """Totals, facets and sorted pages of all requests equal a plain loop over the rows."""
+    import re
+    from collections import Counter
+
+    from spindex.functions.text import alpha_sort_key
+    from spindex.plans import search
+
+    folder = data_dir("sf0.01")
+    ctx = search.SearchContext(spark, folder)
+    idx = ctx.index.select("*", ctx.analyzer.tokens(F.col("searchable_text")).alias("tokens"), alpha_sort_key(F.col("title")).alias("sortable_title")).collect()
+    requests = ctx.requests.collect()
+    words = {w for q in requests for w in (q["query_text"] or "").split()}
+    tokens = {r["w"]: set(r["t"]) for r in spark.createDataFrame([(w,) for w in words], "w string").select("w", ctx.analyzer.tokens(F.col("w")).alias("t")).collect()}
+
+    def holds(text, row):
+        if not (text or "").strip(" *"):
+            return True
+        for part in re.split(r"\s+OR\s+", text.strip()):
+            asked, barred, last = set(), set(), ""
+            for w in part.split():
+                if w != "NOT":
+                    (barred if last == "NOT" else asked).update(tokens[w])
+                last = w
+            if asked <= set(row["tokens"] or []) and not barred & set(row["tokens"] or []):
+                return True
+        return False
+
+    def passes(q, row):
+        sites, subjects = q["sites"] or [], set(q["subjects"] or [])
+        held = subjects & set(row["subject"] or [])
+        return ((q["privileged"] or None not in (row["effective"], row["expires"]) and row["effective"] <= q["as_of"] <= row["expires"])
+                and (not q["portal_types"] or row["portal_type"] in q["portal_types"])
+                and (not subjects or (held == subjects if q["subject_operator"] == "and" else bool(held)))
+                and (not sites or "null" in sites or re.sub(r"[\r\n]", " ", row["site_name"] or "") in sites)
+                and (not q["path"] or (row["path"] + "/").startswith(q["path"] + "/"))
+                and (not q["created_min"] or row["created"] is not None and row["created"] >= q["created_min"])
+                and (not q["created_max"] or row["created"] is not None and row["created"] <= q["created_max"]))
+
+    def date(row):
+        return row["created"] if row["effective"] is None or row["effective"].year == 1969 else row["effective"]
+
+    pages, counts = {}, {}
+    for r in search.search_requests_batch(spark, folder).collect():
+        pages.setdefault(r["qid"], {})[r["position"]] = r
+    for r in search.filtered_facets(spark, folder).collect():
+        counts.setdefault(r["qid"], {})[r["field"], r["value"]] = r["count"]
+    for q in requests:
+        rows = sorted((r for r in idx if holds(q["query_text"], r) and passes(q, r)), key=lambda r: r["uid"])
+        want = Counter()
+        for field in ([] if q["facet_fields"] is None else set(q["facet_fields"] or ["Subject", "portal_type"])):
+            for r in rows:
+                got = r[{"Subject": "subject"}.get(field, field)]
+                want.update((field, v) for v in set(got if isinstance(got, list) else [got]) - {None})
+        assert counts[q["qid"]] == {**want, (None, None): len(rows)}, q
+        page, start = pages.get(q["qid"], {}), q["b_start"] or 0
+        if start + 1 in page:
+            assert page[start + 1]["total"] == len(rows)
+            assert {(f["field"], f["value"]): f["count"] for f in page[start + 1]["facets"]} == want
+        if any(r["elevated"] for r in page.values()) or not page and start:
+            continue
+        size, down = 20 if q["b_size"] is None else q["b_size"], q["sort_order"] in ("reverse", "descending")
+        assert len(page) == max(0, min(size, len(rows) - start)) or start
+        if q["sort_on"] in ("sortable_title", "Date") and not start:
+            key = date if q["sort_on"] == "Date" else lambda r: r["sortable_title"]
+            there = sorted((r for r in rows if key(r) is not None), key=key, reverse=down)
+            gone = [r for r in rows if key(r) is None]
+            order = gone + there if q["sort_on"] == "Date" and not down else there + gone
+            assert [page[k]["uid"] for k in sorted(page)] == [r["uid"] for r in order[:size]], q
+
+
 def test_quarantined_events_are_never_applied(spark):
     from spindex.plans.changes import applied_index
     from spindex.sources.tables import SCHEMAS, SNAPSHOT_DDL
