@@ -15,7 +15,7 @@ from spindex.operators import maintain as M
 from spindex.plans.sql_text import FOLD_SQL as _FOLD_SQL
 from spindex.sources.registry import drop_ignored_columns, registry_schema
 from spindex.sources.snapshots import SnapshotStore
-from spindex.sources.tables import Tables
+from spindex.sources.tables import SCHEMAS, Tables
 from spindex.session import materialize, work_dir
 
 LOCAL_SITE = "valmonte"
@@ -133,13 +133,36 @@ def replace_prefix(col: Column, old: str, new: str) -> Column:
                   F.concat(F.lit(new), F.substring(col, len(old) + 1, 1 << 30))).otherwise(col)
 
 
+def _internal_url(internal_url: str) -> Column:
+    """Back-end URL of a catalog object."""
+    return F.concat(F.lit(internal_url + "/"), F.array_join(F.slice(F.col("physical_path"), 3, 1 << 20), "/"))
+
+
+def search_rows(content: DataFrame, index: DataFrame, site_titles: DataFrame, site_id: str,
+                enabled_types: list[str] | None = None) -> DataFrame:
+    """Index rows of the indexable catalog objects with every column of the search index.
+
+    The catalog does not hold the view name: an object keeps the one of its
+    row in ``index``, if it has one.
+    """
+    internal_url, frontend_url = _local_urls(site_titles, site_id)
+    copied = ("portal_type", "review_state", "language", "allowed_roles", "effective", "expires",
+              "is_folderish", "image_scales")
+    rows = index_rows(content, site_titles, site_id, enabled_types, {
+        "url": lambda: replace_prefix(_internal_url(internal_url), internal_url, frontend_url.rstrip("/")),
+        "created": lambda: D.whole_seconds(F.col("created")),
+        "get_icon": has_icon,
+        **{name: (lambda name=name: F.col(name)) for name in copied}})
+    columns = [c.split()[0] for c in SCHEMAS["search_index"].split(", ")]
+    return rows.join(index.select("uid", "view_name"), "uid", "left").select(*columns)
+
+
 def url_rewrite(spark: SparkSession, base_dir: str, site_id: str = LOCAL_SITE) -> DataFrame:
     """Internal URL, public front-end URL and the URL mapped back, per catalog object."""
     t = Tables(spark, base_dir)
     internal_url, frontend_url = _local_urls(t.site_titles, site_id)
     front = frontend_url.rstrip("/")
-    rel = F.array_join(F.slice(F.col("physical_path"), 3, 1 << 20), "/")
-    internal = F.concat(F.lit(internal_url + "/"), rel)
+    internal = _internal_url(internal_url)
     public = replace_prefix(internal, internal_url, front)
     back = replace_prefix(public, front, internal_url)
     return t.content_objects.select("uid", internal.alias("internal"), public.alias("public"),
@@ -239,19 +262,22 @@ def accent_folded_titles(spark: SparkSession, base_dir: str) -> DataFrame:
     return c.select("uid", X.fold_accents(F.col("title")).alias("folded"))
 
 
-def image_info(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Whether an object has an image, and the width stored in its image metadata."""
-    c = Tables(spark, base_dir).content_objects
-
+def has_icon() -> Column:
+    """Whether a catalog object has an image, of its own or in the legacy field."""
     def nonempty(col):
         return F.coalesce(F.col(col) != "", F.lit(False))
 
-    get_icon = (nonempty("image_field") & nonempty("image_scales")) | F.coalesce(
+    return (nonempty("image_field") & nonempty("image_scales")) | F.coalesce(
         F.col("has_legacy_image"), F.lit(False))
+
+
+def image_info(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether an object has an image, and the width stored in its image metadata."""
+    c = Tables(spark, base_dir).content_objects
     parsed = F.from_json(F.col("image_scales"), "map<string,string>")
     width = F.get_json_object(F.col("image_scales"), "$.image[0].width").try_cast("bigint")
     has_scales = F.coalesce(F.map_contains_key(parsed, "image"), F.lit(False))
-    return c.select("uid", get_icon.alias("get_icon"), width.alias("image_width"),
+    return c.select("uid", has_icon().alias("get_icon"), width.alias("image_width"),
                     has_scales.alias("has_scales"))
 
 

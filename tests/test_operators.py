@@ -17,6 +17,7 @@ from spindex.operators import counting as C
 from spindex.operators import maintain as M
 from spindex.operators.paging import positions
 from spindex.plans import analysis, changes, language, maintenance
+from spindex.sources.snapshots import SnapshotStore
 from spindex.sources.tables import Tables
 from spindex.streaming import change_stream
 
@@ -280,6 +281,31 @@ def test_sync_index_writes_its_report(spark):
     assert {r["action"] for r in written.select("action").distinct().collect()} >= {"zombie", "index"}
 
 
+@pytest.mark.parametrize("job", [maintenance.full_reindex, maintenance.sync_index])
+def test_published_index_holds_whole_rows(spark, job):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    t = Tables(spark, data_dir())
+    # Missing rows are built anew; of the others, some are rewritten and some kept.
+    keys = normalise(job(spark, data_dir(), store_root=root).select("uid", "modified").collect())
+    index = SnapshotStore(spark, root).read()
+    assert normalise(index.select("uid", "modified").collect()) == keys
+    old = {r["uid"]: r for r in t.search_index.collect()}
+    content = {r["uid"]: r for r in t.content_objects.collect()}
+    rows = index.select(*t.search_index.columns).collect()
+    assert any(r["uid"] not in old for r in rows)
+    for r in rows:
+        was, c = old.get(r["uid"]), content.get(r["uid"])
+        if c is None:
+            assert r == was
+            continue
+        assert r["path"] == "/".join(c["physical_path"]) and r["url"].startswith("https://") and r["site_name"]
+        assert r["searchable_text"] and (r["title"] or "") == (c["title"] or "") or was == r
+        for name in ("portal_type", "language", "allowed_roles", "effective", "expires"):
+            assert r[name] == c[name]
+        if was is not None:
+            assert (r["url"], r["created"], r["view_name"]) == (was["url"], was["created"], was["view_name"])
+
+
 def test_progress_metrics_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(maintenance, "STEPS_PER_BLOCK", 3)
     folder = data_dir("sf0.001")
