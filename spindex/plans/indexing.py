@@ -203,9 +203,13 @@ def extracted_attachments(content: DataFrame, attachments: DataFrame,
 
 
 def upsert_attachment_text(spark: SparkSession, index: DataFrame, extracted: DataFrame,
-                           store_root: str) -> DataFrame:
-    """Replace the full text of the indexed objects that carry attachments; publish the new index."""
-    updated = (index.drop("searchable_text")
+                           missing: DataFrame, store_root: str) -> DataFrame:
+    """Give objects that carry attachments their full text; publish the new index.
+
+    ``missing`` has whole index rows of objects that the index lacks; those
+    with attachments are added.
+    """
+    updated = (index.unionByName(missing).drop("searchable_text")
                .join(extracted.select("uid", "searchable_text"), "uid")
                .select(*index.columns))
     store = SnapshotStore(spark, store_root)
@@ -215,15 +219,18 @@ def upsert_attachment_text(spark: SparkSession, index: DataFrame, extracted: Dat
 
 
 def attachment_text_extract(spark: SparkSession, base_dir: str, max_bytes: int = MAX_ATTACHMENT_BYTES,
-                            store_root: str | None = None) -> DataFrame:
+                            store_root: str | None = None, site_id: str = LOCAL_SITE) -> DataFrame:
     """Title and visible text of File bodies (HTML), added to the object's full text.
 
-    The enriched full text is upserted into the index by uid (a new snapshot);
-    the extracted rows are returned.
+    The enriched full text is upserted into the index by uid (a new snapshot),
+    with new rows for indexable objects that the index lacks; objects that are
+    private or excluded from search stay out of it.  The extracted rows are
+    returned.
     """
     t = Tables(spark, base_dir)
     ext = materialize(extracted_attachments(t.content_objects, t.attachments, max_bytes))
-    upsert_attachment_text(spark, t.search_index, ext, store_root or f"{work_dir(spark)}/index_with_attachments")
+    missing = search_rows(t.content_objects, t.search_index, t.site_titles, site_id).join(t.search_index, "uid", "left_anti")
+    upsert_attachment_text(spark, t.search_index, ext, missing, store_root or f"{work_dir(spark)}/index_with_attachments")
     return ext
 
 

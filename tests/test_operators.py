@@ -306,6 +306,21 @@ def test_published_index_holds_whole_rows(spark, job):
             assert (r["url"], r["created"], r["view_name"]) == (was["url"], was["created"], was["view_name"])
 
 
+def test_attachment_text_reaches_objects_that_the_index_lacks(spark):
+    from spindex.plans import indexing
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    t = Tables(spark, data_dir())
+    texts = {r["uid"]: r["searchable_text"] for r in indexing.attachment_text_extract(spark, data_dir(), store_root=root).collect()}
+    public = {r["uid"] for r in t.content_objects.where(M.is_indexable()).collect()}
+    old = {r["uid"] for r in t.search_index.collect()}
+    new = {r["uid"]: r for r in SnapshotStore(spark, root).read().collect()}
+    added = public & set(texts) - old
+    assert added and set(new) == old | added
+    assert all(new[u]["searchable_text"] == texts[u] for u in set(new) & set(texts))
+    assert all(new[u]["path"] and new[u]["portal_type"] for u in added)
+
+
 def test_progress_metrics_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(maintenance, "STEPS_PER_BLOCK", 3)
     folder = data_dir("sf0.001")
