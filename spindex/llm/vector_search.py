@@ -53,12 +53,13 @@ def exact_scores(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return np.array([min(max(sum(int(a) * int(b) for a, b in zip(q, v)), big.min + 1), big.max) for q, v in zip(queries, vectors)], dtype=np.int64)
 
 
-def possible_members(queries: np.ndarray, segments: list[np.ndarray], rests: list[np.ndarray], floor: np.ndarray, k: int) -> np.ndarray:
+def possible_members(queries: np.ndarray, segments: list[np.ndarray], rests: list[np.ndarray], floor: np.ndarray, own: np.ndarray, k: int) -> np.ndarray:
     """Pairs (query, vector) that may be among the k best, a mask without false negatives.
 
     ``segments`` are the vectors' postings by descending size, ``rests`` the
     length of what is left of each vector after each; ``floor`` is a score that
-    k vectors of earlier batches are known to reach.
+    k vectors of earlier batches are known to reach. ``own`` marks the pairs of
+    the same id, which are no members and must not raise the bound.
     """
     lengths = np.sqrt((queries.astype(np.float64) ** 2).sum(axis=1))[:, None].astype(queries.dtype)
     score = np.zeros((len(queries), len(segments[0])), dtype=queries.dtype)
@@ -67,10 +68,11 @@ def possible_members(queries: np.ndarray, segments: list[np.ndarray], rests: lis
         score += queries @ segment.T
         slack = lengths * rest * 1.0001 + (rest > 0)
         low = score - slack
+        low[own] = -np.inf
         if low.shape[1] > k:
             kth = np.partition(low, low.shape[1] - k - 1, axis=1)[:, low.shape[1] - k - 1:].min(axis=1, keepdims=True)
             floor = np.maximum(floor, kth)
-        open_ = score + slack >= floor
+        open_ = (score + slack >= floor) & ~own
         if open_.sum() <= 4 * k * len(queries):
             break
     return open_
@@ -99,17 +101,16 @@ class Best:
                 break
         for at in range(0, len(self.ids), TOGETHER):
             part = slice(at, at + TOGETHER)
+            own = self.ids[part][:, None] == ids
             if exact < 2**53:
-                query, vector = np.nonzero(possible_members(self.queries[part].astype(kind), segments, rests, self.floor[part].astype(kind), self.k + 1))
+                query, vector = np.nonzero(possible_members(self.queries[part].astype(kind), segments, rests, self.floor[part].astype(kind), own, self.k))
             else:
-                query, vector = (x.ravel() for x in np.indices((len(self.ids[part]), len(ids))))
-            other = self.ids[part][query] != ids[vector]
-            query, vector = query[other], vector[other]
+                query, vector = np.nonzero(~own)
             scores = np.concatenate([np.empty(0, np.int64), *[exact_scores(self.queries[part][query[i:i + 65536]], vectors[vector[i:i + 65536]]) for i in range(0, len(query), 65536)]])
             ends = np.searchsorted(query, np.arange(len(self.ids[part]) + 1))
             for q in np.flatnonzero(np.diff(ends)):
-                own = slice(ends[q], ends[q + 1])
-                self._merge(at + q, scores[own], ids[vector[own]])
+                of = slice(ends[q], ends[q + 1])
+                self._merge(at + q, scores[of], ids[vector[of]])
 
     def _merge(self, q: int, scores: np.ndarray, ids: np.ndarray) -> None:
         scores, ids = np.concatenate([self.found[q][0], scores]), np.concatenate([self.found[q][1], ids])

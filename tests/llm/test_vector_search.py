@@ -33,6 +33,12 @@ def test_equals_all_pairs_with_ties_copies_and_odd_vectors(spark):
     assert search(spark, rows, 20) == by_all_pairs(rows, 20)
 
 
+def test_repeated_rows_of_a_query_hide_no_neighbours(spark):
+    rng = random.Random(5)
+    rows = [(0, [9.0] * 8)] + [(k, [rng.random() for _ in range(8)]) for k in range(1, 400) if k % 20]
+    assert search(spark, rows + rows[:1] * 200, 5) == by_all_pairs(rows, 5)
+
+
 def test_fewer_vectors_than_asked_for(spark):
     rows = [(0, [1.0, 2.0]), (1, [0.5, -0.5]), (20, [3.0, 0.0])]
     assert search(spark, rows, 20) == by_all_pairs(rows, 20)
