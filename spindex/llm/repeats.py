@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindex.llm.words import KEY, Marks, hashed_texts, keyed, kept_words, mixed, rolling, with_found
+from spindex.llm.words import CHUNK, KEY, Marks, hashed_texts, keyed, kept_words, mixed, rolling, with_found
 from spindex.session import materialize
 
 WINDOW = 13
@@ -53,13 +53,13 @@ def _later(windows: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return ids > np.repeat(ids[first], np.diff(np.append(first, len(ids))))
 
 
-def _hit_blocks(docs: DataFrame, tasks: int) -> DataFrame:
+def _hit_blocks(docs: DataFrame, tasks: int, chunk: int) -> DataFrame:
     """Hashes of blocks that a second window equals: ``block``, with 31 leading bits in use.
 
     A task sends a hash twice at most, whatever number of texts has it.
     """
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, sizes, words in hashed_texts(batches):
+        for _, sizes, words in hashed_texts(batches, chunk):
             windows = rolling(words, BLOCK)
             _, at, left = (x[:len(windows)] for x in _places(sizes))
             windows = np.sort((windows & ~np.uint64(1) | (at % BLOCK == 0).astype(np.uint64))[left >= BLOCK])  # the last bit tells blocks
@@ -78,7 +78,7 @@ def _hit_blocks(docs: DataFrame, tasks: int) -> DataFrame:
     return docs.select("text").mapInArrow(probe, "task int, windows binary").groupBy("task").applyInArrow(meet, "block long")
 
 
-def _repeated_windows(docs: DataFrame, blocks: Marks, tasks: int) -> DataFrame:
+def _repeated_windows(docs: DataFrame, blocks: Marks, tasks: int, chunk: int) -> DataFrame:
     """Places of the windows that an earlier document has, as 32-bit numbers: ``at``, in several rows for a document's key.
 
     Where texts of one task share a window, only the earliest text is compared
@@ -87,7 +87,7 @@ def _repeated_windows(docs: DataFrame, blocks: Marks, tasks: int) -> DataFrame:
     kinds = {"windows": np.uint64, "at": np.uint32, "doc": np.uint32, "ids": np.int64, "keys": np.int64}
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, sizes, words in hashed_texts(batches):
+        for table, sizes, words in hashed_texts(batches, chunk):
             ids, keys, known = table["doc_id"].fill_null(0).to_numpy(), table[KEY].to_numpy(), table["doc_id"].is_valid().to_numpy()
             text, at, left = _places(sizes)
             halves = rolling(words, BLOCK)
@@ -128,7 +128,7 @@ def _repeated_windows(docs: DataFrame, blocks: Marks, tasks: int) -> DataFrame:
     return docs.mapInArrow(extend, "task int, " + ", ".join(f"{c} binary" for c in kinds)).groupBy("task").applyInArrow(compare, f"{KEY} long, at binary")
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, chunk: int = CHUNK) -> DataFrame:
     """Cut from each document (``doc_id``, ``text``) all words that a repeated window covers.
 
     A window is repeated if its 13 words also stand in a document with a smaller
@@ -136,12 +136,13 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     words and of cut words, and a digest of the words kept, joined by spaces.
     Words count exactly as written. Null texts have no words. Repeated rows are
     all returned and don't count as earlier than each other; rows without a
-    ``doc_id`` neither lose words nor make others lose some.
+    ``doc_id`` neither lose words nor make others lose some. ``chunk`` is the
+    number of words that a task holds at a time.
     """
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = keyed(docs)
-    blocks = Marks(_hit_blocks(docs, tasks), FILTER_BITS)
-    windows = materialize(_repeated_windows(docs, blocks, tasks))
+    blocks = Marks(_hit_blocks(docs, tasks, chunk), FILTER_BITS)
+    windows = materialize(_repeated_windows(docs, blocks, tasks, chunk))
     found = windows.groupBy(KEY).agg(F.collect_list("at").alias("at"))
 
     @F.pandas_udf("struct<starts:array<int>,ends:array<int>>")

@@ -34,18 +34,18 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias(KEY))
 
 
-def hashed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+def hashed_texts(batches: Iterator[pa.RecordBatch], chunk: int = CHUNK) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
     """Documents without their texts, the number of words of each, and all words one after the other."""
     known, docs, sizes, words, held = _Hashes(), [], [], [], 0
     whole = lambda: (pa.Table.from_batches(docs), np.array(sizes, dtype=np.int64), np.concatenate(words))
-    for part in (b.slice(at, 1000) for b in batches for at in range(0, b.num_rows, 1000)):
+    for part in (b.slice(at, 1000) for b in batches for at in range(0, b.num_rows, min(chunk, 1000))):
         for text in part["text"]:
             own = (text.as_py() or "").encode(errors="surrogatepass").split()
             words.append(np.fromiter(map(known.__getitem__, own), np.uint64, len(own)))
             sizes.append(len(own))
             held += len(own)
         docs.append(part.drop_columns("text"))
-        if held >= CHUNK:
+        if held >= chunk:
             yield whole()
             docs, sizes, words, held = [], [], [], 0
     if docs:
