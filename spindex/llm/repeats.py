@@ -13,7 +13,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,10 +78,11 @@ def _hit_blocks(docs: DataFrame, tasks: int, chunk: int) -> DataFrame:
 
 
 def _repeated_windows(docs: DataFrame, blocks: Marks, tasks: int, chunk: int) -> DataFrame:
-    """Places of the windows that an earlier document has, as 32-bit numbers: ``at``, in several rows for a document's key.
+    """Words that windows of earlier documents cover: text key, ``low``, ``high``; ranges may touch or overlap.
 
-    Where texts of one task share a window, only the earliest text is compared
-    with those of other tasks.
+    A window goes to the task that the smallest hash of its blocks names, so
+    windows next to each other mostly meet in one task. Where texts of one task
+    share a window, only the earliest text is compared with those of other tasks.
     """
     kinds = {"windows": np.uint64, "at": np.uint32, "doc": np.uint32, "ids": np.int64, "keys": np.int64}
 
@@ -96,10 +96,12 @@ def _repeated_windows(docs: DataFrame, blocks: Marks, tasks: int, chunk: int) ->
             back = np.arange(BLOCK)
             start = (hit[:, None] - back)[(at[hit][:, None] >= back) & (left[hit][:, None] + back >= WINDOW)]
             windows = mixed(halves[start], halves[start + WINDOW - BLOCK])
-            order = np.lexsort((ids[text[start]], windows))
-            start, windows = start[order], windows[order]
+            least = np.minimum.reduce([halves[start + k] for k in range(BLOCK)])
+            to = mixed(least, least)
+            order = np.lexsort((ids[text[start]], windows, to))
+            start, windows, to = start[order], windows[order], to[order]
             later = _later(windows, ids[text[start]])
-            first, windows, cuts = start[~later], windows[~later], _cuts(windows[~later], tasks)
+            first, windows, cuts = start[~later], windows[~later], _cuts(to[~later], tasks)
             parts = [(k, first[a:b], windows[a:b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
             if later.any():
                 parts.append((int(keys[0]) % tasks, start[later], windows[:0]))
@@ -119,13 +121,13 @@ def _repeated_windows(docs: DataFrame, blocks: Marks, tasks: int, chunk: int) ->
             later = order[_later(windows[order], ids[order])]
             found.append((windows[:0], ids[:0], at[later], keys[later]))
         _, _, at, keys = map(np.concatenate, zip(*found))
-        order = np.argsort(keys, kind="stable")
-        at, keys = at[order], keys[order]
-        first = np.flatnonzero(_ends_of_runs(keys)[0])
-        return pa.table({KEY: keys[first], "at": pa.array([at[a:b].tobytes() for a, b in zip(first, np.append(first[1:], len(at)))], pa.binary())})
+        order = np.lexsort((at, keys))
+        at, keys = at[order].astype(np.int32), keys[order]
+        new = np.append(True, (keys[1:] != keys[:-1]) | (np.diff(at) > WINDOW))[:len(at)]
+        return pa.table({KEY: keys[new], "low": at[new], "high": at[np.append(new[1:], True)[:len(at)]] + np.int32(WINDOW)})
 
     schema = pa.schema([("task", pa.int32()), *((c, pa.binary()) for c in kinds)])
-    return docs.mapInArrow(extend, "task int, " + ", ".join(f"{c} binary" for c in kinds)).groupBy("task").applyInArrow(compare, f"{KEY} long, at binary")
+    return docs.mapInArrow(extend, "task int, " + ", ".join(f"{c} binary" for c in kinds)).groupBy("task").applyInArrow(compare, f"{KEY} long, low int, high int")
 
 
 def without_repeats(docs: DataFrame, chunk: int = CHUNK) -> DataFrame:
@@ -142,22 +144,9 @@ def without_repeats(docs: DataFrame, chunk: int = CHUNK) -> DataFrame:
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = keyed(docs)
     blocks = Marks(_hit_blocks(docs, tasks, chunk), FILTER_BITS)
-    windows = materialize(_repeated_windows(docs, blocks, tasks, chunk))
-    found = windows.groupBy(KEY).agg(F.collect_list("at").alias("at"))
-
-    @F.pandas_udf("struct<starts:array<int>,ends:array<int>>")
-    def passages(rows: pd.Series) -> pd.DataFrame:
-        """Windows that follow each other or overlap, as one range of words."""
-        starts, ends = [], []
-        for row in rows:
-            at = np.unique(np.frombuffer(b"".join(row), np.uint32)).astype(np.int64)
-            new = np.flatnonzero(np.append(True, np.diff(at) > WINDOW))
-            starts.append(at[new])
-            ends.append(at[np.append(new[1:], len(at)) - 1] + WINDOW)
-        return pd.DataFrame({"starts": starts, "ends": ends})
-
-    found = found.select(KEY, passages("at").alias("passages"))
-    kept = with_found(docs, found).select("doc_id", kept_words(F.col("text"), F.col("passages.starts"), F.col("passages.ends")).alias("kept"))
+    covered = materialize(_repeated_windows(docs, blocks, tasks, chunk))
+    found = covered.groupBy(KEY).agg(F.collect_list("low").alias("lows"), F.collect_list("high").alias("highs"))
+    kept = with_found(docs, found).select("doc_id", kept_words(F.col("text"), F.col("lows"), F.col("highs")).alias("kept"))
     return kept.select("doc_id", "kept.*")
 
 

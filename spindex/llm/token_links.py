@@ -7,7 +7,7 @@ one span for all of them. There the tokens' own bytes tell where each ends.
 
 Neither vocabulary joins a word with the white space after it, so a text falls
 into stretches that begin with white space and are aligned by themselves. A
-task aligns each distinct stretch once.
+task aligns each distinct stretch once, all new ones of many texts together.
 
 How many documents hold a pair of linked tokens is counted over the corpus.
 """
@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 from spindex.session import materialize
 
-#: Stretches that a task remembers.
-MEMO = 100_000
+#: Stretches that a task remembers, and texts that it aligns together.
+MEMO, TOGETHER = 400_000, 1000
 #: Pair counts up to this number go to all tasks (16 bytes each); more are joined by a shuffle.
 BROADCAST_PAIRS = 2_000_000
 
@@ -38,19 +38,28 @@ _STRETCH = re.compile(r"[ \n]\s*\S*(?:(?![ \n])\s+\S*)*")
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 
 
-class Token(NamedTuple):
-    """A token's id and the byte where it ends."""
+class Tokens(NamedTuple):
+    """Token ids and the bytes where the tokens end."""
 
-    id: int
-    end: int
+    ids: np.ndarray
+    ends: np.ndarray
 
 
-class Stretch(NamedTuple):
-    """Aligned tokens: numbers of tokens and groups, linked id pairs (a * 2^32 + b), groups as text."""
+class Vocabulary:
+    """The bytes of each token, and how to tell where tokens end."""
 
-    counts: tuple[int, int, int]
-    pairs: np.ndarray
-    groups: str
+    def __init__(self, tokens: list[bytes]):
+        self.tokens, self.sizes = tokens, np.array([len(t) for t in tokens])
+
+    def place(self, ids: np.ndarray, coarse: np.ndarray, sure: np.ndarray, data: bytes) -> Tokens | None:
+        """Tokens with the ends that spans give where they are sure, else by their own bytes; None if the bytes aren't those of the text."""
+        own = np.cumsum(self.sizes[ids])
+        ends = np.where(sure, coarse, own)
+        return Tokens(ids, ends) if (ends == own).all() and b"".join(map(self.tokens.__getitem__, ids.tolist())) == data else None
+
+
+def _grow(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.concatenate([a, b.astype(a.dtype)])
 
 
 class Aligner:
@@ -68,79 +77,96 @@ class Aligner:
         hidden = [b for b in range(256) if b not in shown]
         byte = {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
         special = {k for k, t in self.a.get_added_tokens_decoder().items() if t.special}
-        self.a_bytes = {k: bytes(map(byte.__getitem__, t)) for t, k in self.a.get_vocab().items() if k not in special}
+        size = max(self.a.get_vocab().values()) + 1
+        self.a_bytes = Vocabulary([b"" if k in special else bytes(map(byte.__getitem__, self.a.id_to_token(k))) for k in range(size)])
         names = [self.b.id_to_piece(k) for k in range(self.b.get_piece_size())]
-        self.b_bytes = [bytes([int(m[1], 16)]) if (m := _BYTE.fullmatch(p)) else p.replace("▁", " ").encode() for p in names]
+        self.b_bytes = Vocabulary([bytes([int(m[1], 16)]) if (m := _BYTE.fullmatch(p)) else p.replace("▁", " ").encode() for p in names])
+        self.is_byte = np.array([bool(_BYTE.fullmatch(p)) for p in names])
         if any(re.search(r"[^▁]▁|\n", p) for p in names):
             raise ValueError(f"{pieces} has pieces that reach over white space")
-        self.known: dict[str, Stretch | None] = {}
-
-    def _a_tokens(self, text: str, data: bytes) -> list[Token] | None:
+        self.numbers = [str(k) for k in range(max(size, len(names)))]
+        self.digits = np.array([len(n) for n in self.numbers])
+        self.forget()
+
+    def forget(self) -> None:
+        """Free the memory of stretches."""
+        self.known: dict[str, int] = {}  # -1: a vocabulary doesn't give its bytes back
+        self.groups: list[str] = []
+        self.counts = np.empty((0, 3), np.int64)  # A tokens, B tokens and groups of each stretch
+        self.first, self.pairs = np.zeros(1, np.int64), np.empty(0, np.int64)  # linked pairs (a * size of B + b), by stretch
+
+    def _a_tokens(self, text: str, data: bytes) -> Tokens | None:
         """Tokens by their character spans; those that share a character are told apart by their bytes."""
         found = self.a.encode(text, add_special_tokens=False)
-        at = range(len(text) + 1) if len(text) == len(data) else np.append(0, np.cumsum([len(c.encode()) for c in text])).tolist()
-        ids, spans, out, end = found.ids, found.offsets, [], 0
-        for k, (token, (_, stop)) in enumerate(zip(ids, spans)):
-            shared = k + 1 < len(spans) and spans[k + 1][0] < stop
-            own, start = self.a_bytes[token], end
-            end = start + len(own) if shared else at[stop]
-            if data[start:end] != own:
-                return None
-            out.append(Token(token, end))
-        return out if end == len(data) else None
-
-    def _b_tokens(self, text: str, data: bytes) -> list[Token] | None:
+        at = np.append(np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80), len(data))  # bytes where characters begin
+        spans = np.array(found.offsets, dtype=np.int64).reshape(-1, 2)
+        alone = np.append(spans[1:, 0] >= spans[:-1, 1], True)
+        return self.a_bytes.place(np.array(found.ids), at[spans[:, 1]], alone, data)
+
+    def _b_tokens(self, text: str, data: bytes) -> Tokens | None:
         """Tokens by their byte spans; byte tokens, which share the span of a character, are one byte each."""
         if text == " ":
-            return [Token(self.b.piece_to_id("▁"), 1)]
+            return Tokens(np.array([self.b.piece_to_id("▁")]), np.array([1]))
         spaced = text[0] == " "  # the vocabulary adds a space in front itself
         pieces = self.b.encode(text[1:] if spaced else text, return_type="proto").pieces
-        out, end = [], 0
-        for piece in pieces if spaced else pieces[1:]:
-            own, start = self.b_bytes[piece.id], end
-            end = start + 1 if self.b.is_byte(piece.id) else piece.end + spaced
-            if data[start:end] != own:
-                return None
-            out.append(Token(piece.id, end))
-        return out if end == len(data) else None
-
-    def _align(self, text: str) -> Stretch | None:
-        """Tokens of a stretch, or None where a vocabulary doesn't give its bytes back."""
-        data = text.encode()
+        spans = np.array([(p.id, p.end) for p in pieces], dtype=np.int64).reshape(-1, 2)[0 if spaced else 1:]
+        return self.b_bytes.place(spans[:, 0], spans[:, 1] + spaced, ~self.is_byte[spans[:, 0]], data)
+
+    def _learn(self, new: list[str]) -> None:
+        """Align stretches as one text."""
+        text = "".join(new)
+        data = text.encode(errors="replace")
         a, b = self._a_tokens(text, data), self._b_tokens(text, data)
         if a is None or b is None:
-            return None
-        groups, pairs, i, j, start_a, start_b = [], [], 0, 0, 0, 0
-        while i < len(a):
-            pairs.append(a[i].id << 32 | b[j].id)
-            ends = a[i].end, b[j].end
-            i, j = i + (ends[0] <= ends[1]), j + (ends[1] <= ends[0])
-            if ends[0] == ends[1]:
-                groups.append(",".join(str(t.id) for t in a[start_a:i]) + "|" + ",".join(str(t.id) for t in b[start_b:j]))
-                start_a, start_b = i, j
-        return Stretch((len(a), len(b), len(groups)), np.array(pairs, dtype=np.int64), ";".join(groups))
-
-    def align(self, text: str | None) -> tuple[int, int, int, str, np.ndarray, np.ndarray]:
-        """Numbers of A tokens, B tokens and groups, the groups, and the linked id pairs with how often each occurs."""
-        nothing = 0, 0, 0, "", np.empty(0, np.int64), np.empty(0, np.int64)
-        if not text:
-            return nothing
-        parts, known = _STRETCH.findall(" " + text), self.known
-        try:
-            new = set(parts).difference(known)
-            if len(known) + len(new) > MEMO:
-                known.clear()
-                new = set(parts)
-            for part in new:
-                known[part] = self._align(part)
-        except UnicodeEncodeError:  # half a surrogate pair has no bytes
-            return nothing
-        found = list(map(known.__getitem__, parts))
-        if None in found:
-            return nothing
-        n_a, n_b, n_groups = map(sum, zip(*(s.counts for s in found)))
-        pairs, times = np.unique(np.concatenate([s.pairs for s in found]), return_counts=True)
-        return n_a, n_b, n_groups, ";".join([s.groups for s in found]), pairs, times
+            if len(new) == 1:
+                self.known[text] = -1
+            else:
+                self._learn(new[:len(new) // 2])
+                self._learn(new[len(new) // 2:])
+            return
+        ends = np.cumsum([len(s) if s.isascii() else len(s.encode()) for s in new])
+        of = lambda places: np.searchsorted(ends, places)
+        cuts = np.intersect1d(a.ends, b.ends)
+        steps = np.union1d(a.ends, b.ends)  # up to each of these from the one before, one token of A lies over one of B
+        links = a.ids[np.searchsorted(a.ends, steps)] * len(self.is_byte) + b.ids[np.searchsorted(b.ends, steps)]
+        counts = np.stack([np.bincount(of(x), minlength=len(new)) for x in (a.ends, b.ends, cuts)], axis=1)
+
+        ids, places = np.append(a.ids, b.ids), np.append(a.ends, b.ends)
+        side = np.repeat([0, 1], [len(a.ids), len(b.ids)])
+        group = np.searchsorted(cuts, places)
+        order = np.argsort(2 * group + side, kind="stable")
+        mark = np.where(cuts[group] == places, 1 + side, 0)[order]
+        written = "".join([self.numbers[i] + ",|;"[m] for i, m in zip(ids[order].tolist(), mark.tolist())])
+        last = np.cumsum(self.digits[ids[order]] + 1)[np.flatnonzero(np.append(np.diff(of(places[order])), 1))].tolist()
+
+        self.known.update(zip(new, range(len(self.groups), len(self.groups) + len(new))))
+        self.groups += [written[i:j] for i, j in zip([0, *last], last)]
+        self.counts = np.concatenate([self.counts, counts])
+        self.first = _grow(self.first, self.first[-1] + np.cumsum(np.bincount(of(steps), minlength=len(new))))
+        self.pairs = _grow(self.pairs, links)
+
+    def align(self, texts: list[str | None]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray, np.ndarray]:
+        """Numbers of A tokens, B tokens and groups of each text, its groups, and its distinct linked pairs: text, pair, times."""
+        parts = [_STRETCH.findall(" " + t) if t else [] for t in texts]
+        new = set().union(*parts).difference(self.known)
+        if len(self.known) + len(new) > MEMO:
+            self.forget()
+            new = set().union(*parts)
+        words = [s for s in new if not s[-1].isspace()]
+        for at in range(0, len(words), 2000):
+            self._learn(words[at:at + 2000])
+        for space in new.difference(words):  # ends a text, so nothing may follow
+            self._learn([space])
+        found = [list(map(self.known.__getitem__, p)) for p in parts]
+        found = [[] if -1 in f else f for f in found]
+        groups = ["".join(map(self.groups.__getitem__, f))[:-1] for f in found]
+        text, part = np.repeat(np.arange(len(texts)), list(map(len, found))), np.array([k for f in found for k in f], dtype=np.int64)
+        counts = np.stack([np.bincount(text, self.counts[part, k], len(texts)) for k in range(3)], axis=1).astype(np.int64)
+        low, n = self.first[part], self.first[part + 1] - self.first[part]
+        at = np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)
+        codes = len(self.numbers) * len(self.is_byte)
+        pairs, times = np.unique(np.repeat(text, n) * codes + self.pairs[at], return_counts=True)
+        return counts, groups, pairs // codes, pairs % codes, times
 
 
 @functools.cache
@@ -155,13 +181,12 @@ def aligned(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     """Each document's numbers, a digest of its groups, and its distinct linked pairs (``a``, ``b``, ``times``)."""
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(byte_level, pieces)
-        for part in (b.slice(at, 500) for b in batches for at in range(0, b.num_rows, 500)):
-            rows = [aligner.align(t.as_py()) for t in part["text"]]
-            cuts = pa.array(np.append(0, np.cumsum([len(r[4]) for r in rows])), pa.int32())
-            pairs = np.concatenate([r[4] for r in rows])
-            lists = [pa.ListArray.from_arrays(cuts, pa.array(x.astype(np.int32))) for x in (pairs >> 32, pairs & 0xFFFFFFFF, np.concatenate([r[5] for r in rows]))]
-            digests = [hashlib.sha256(r[3].encode()).hexdigest() if r[0] else "" for r in rows]
-            yield pa.RecordBatch.from_arrays([part["doc_id"], *(pa.array([r[k] for r in rows], pa.int64()) for k in range(3)), pa.array(digests, pa.string()), *lists],
+        for part in (b.slice(at, TOGETHER) for b in batches for at in range(0, b.num_rows, TOGETHER)):
+            counts, groups, text, pairs, times = aligner.align(part["text"].to_pylist())
+            cuts = pa.array(np.searchsorted(text, np.arange(part.num_rows + 1)), pa.int32())
+            lists = [pa.ListArray.from_arrays(cuts, pa.array(x.astype(np.int32))) for x in (*np.divmod(pairs, len(aligner.is_byte)), times)]
+            digests = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups]
+            yield pa.RecordBatch.from_arrays([part["doc_id"], *map(pa.array, counts.T.copy()), pa.array(digests, pa.string()), *lists],
                                              ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "a", "b", "times"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, _ALIGNED)
