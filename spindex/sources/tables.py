@@ -58,6 +58,12 @@ SCHEMAS = {
         "frontend_url string"
     ),
     "elevate_rules": "group_no int, keywords array<string>, uids array<string>",
+    "shared_elevate_rules": "group_no bigint, keywords array<string>, uids array<string>",
+    "request_filters": "qid bigint, position int, name string, values array<string>, range_kind string, operator string",
+    "object_attributes": (
+        "uid string, name string, text string, items array<string>, flag boolean, number bigint, "
+        "moment timestamp, mapping struct<filename:string, width:bigint, height:bigint>"
+    ),
     "word_lists": "list_name string, lang string, word string, mapped string",
 }
 
