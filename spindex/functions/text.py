@@ -132,10 +132,10 @@ def html_title(html: Column) -> Column:
 
 
 def html_text(html: Column) -> Column:
-    """Visible text: script/style/comments removed, tags to spaces, entities decoded, spaces collapsed."""
-    out = F.regexp_replace(html, r"(?is)<!--.*?-->", " ")
-    out = F.regexp_replace(out, r"(?is)<script\b[^>]*>.*?</script\s*>", " ")
-    out = F.regexp_replace(out, r"(?is)<style\b[^>]*>.*?</style\s*>", " ")
+    """Visible text: script/style/comments vanish, tags to spaces, entities decoded, spaces collapsed."""
+    out = F.regexp_replace(html, r"(?is)<!--.*?-->", "")
+    out = F.regexp_replace(out, r"(?is)<script\b[^>]*>.*?</script\s*>", "")
+    out = F.regexp_replace(out, r"(?is)<style\b[^>]*>.*?</style\s*>", "")
     out = F.regexp_replace(out, r"(?s)<[^>]*>", " ")
     for ent, ch in HTML_ENTITIES:
         out = F.replace(out, F.lit(ent), F.lit(ch))

@@ -138,6 +138,12 @@ def _internal_url(internal_url: str) -> Column:
     return F.concat(F.lit(internal_url + "/"), F.array_join(F.slice(F.col("physical_path"), 3, 1 << 20), "/"))
 
 
+def public_url(site_titles: DataFrame, site_id: str) -> Column:
+    """Front-end URL of a row's ``physical_path``."""
+    internal_url, frontend_url = _local_urls(site_titles, site_id)
+    return replace_prefix(_internal_url(internal_url), internal_url, frontend_url.rstrip("/"))
+
+
 def search_rows(content: DataFrame, index: DataFrame, site_titles: DataFrame, site_id: str,
                 enabled_types: list[str] | None = None) -> DataFrame:
     """Index rows of the indexable catalog objects with every column of the search index.
@@ -361,8 +367,8 @@ x AS (SELECT *,
   CASE WHEN has_body THEN trim(regexp_replace(
     replace(replace(replace(replace(replace(replace(
       regexp_replace(regexp_replace(regexp_replace(regexp_replace(html,
-        '(?is)<!--.*?-->', ' ', 'g'), '(?is)<script\\b[^>]*>.*?</script\\s*>', ' ', 'g'),
-        '(?is)<style\\b[^>]*>.*?</style\\s*>', ' ', 'g'), '(?s)<[^>]*>', ' ', 'g'),
+        '(?is)<!--.*?-->', '', 'g'), '(?is)<script\\b[^>]*>.*?</script\\s*>', '', 'g'),
+        '(?is)<style\\b[^>]*>.*?</style\\s*>', '', 'g'), '(?s)<[^>]*>', ' ', 'g'),
       '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&#39;', ''''), '&nbsp;', ' '), '&amp;', '&'),
     '\\s+', ' ', 'g')) END AS body_text FROM a)
 SELECT uid, has_body, body_title, body_text,

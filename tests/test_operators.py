@@ -132,19 +132,48 @@ def test_stream_equals_batch_whatever_the_split_and_restart(spark):
     inputs = os.path.join(folder, "feed")
     for part in parts[:2]:
         part.coalesce(1).write.mode("append").parquet(inputs)
-    q = change_stream.run_change_stream(spark, inputs, t.search_index, root, files_per_batch=1,
+    q = change_stream.run_change_stream(spark, inputs, t.search_index, t.site_titles, root, files_per_batch=1,
                                         file_glob="part-*.parquet")
     q.awaitTermination()
     # stop, new data arrives, restart from the same checkpoint
     parts[2].coalesce(1).write.mode("append").parquet(inputs)
-    q = change_stream.run_change_stream(spark, inputs, t.search_index, root, files_per_batch=1,
+    q = change_stream.run_change_stream(spark, inputs, t.search_index, t.site_titles, root, files_per_batch=1,
                                         file_glob="part-*.parquet")
     q.awaitTermination()
-    streamed = change_stream.SnapshotStore(spark, os.path.join(root, "snapshots")).read()
-    batch = changes.applied_index(t.search_index, feed).select("uid", "title", "modified")
+    store = change_stream.ChangeStore(spark, os.path.join(root, "index"), t.search_index)
+    batch = normalise(changes.applied_index(t.search_index, feed).select("uid", "title", "modified").collect())
+    assert normalise(store.read().select("uid", "title", "modified").collect()) == batch
+    store.merge()
+    assert store.bases.current_version() == store.changes.current_version()
+    assert normalise(store.read().select("uid", "title", "modified").collect()) == batch
+
+
+def test_stream_reads_a_change_log_of_several_files(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("change_feed", "search_index", "site_titles"):
+        getattr(t, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    streamed = change_stream.stream_change_feed_to_index(spark, folder, root=os.path.join(folder, "state"))
+    batch = changes.applied_index(t.search_index, t.change_feed).select("uid", "title", "modified")
     assert normalise(streamed.collect()) == normalise(batch.collect())
 
 
+def test_committed_changes_replace_and_remove_rows(spark):
+    from spindex.sources.change_store import ChangeStore
+
+    rows = lambda *r: spark.createDataFrame(list(r), "uid string, n int")
+    store = ChangeStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), rows(("a", 1), ("b", 1), ("c", 1)))
+    store.commit(rows(("a", 2), ("d", 2)), rows(("b", 0)), 0)
+    store.commit(rows(("b", 3)), rows(("d", 0)), 1)
+    store.commit(rows(("b", 3)), rows(("d", 0)), 1)  # a replayed commit
+    want = [("a", 2), ("b", 3), ("c", 1)]
+    assert sorted(map(tuple, store.read().collect())) == want
+    assert sorted(map(tuple, store.read(before=1).collect())) == [("a", 2), ("c", 1), ("d", 2)]
+    store.merge()
+    store.changes.write(store.changes.read(1), 2, commit=False)  # not visible
+    assert sorted(map(tuple, store.read().collect())) == want
+
+
 def test_language_identification_held_out_accuracy(spark):
     assert language.held_out_accuracy(spark, data_dir()) >= 0.95
 
