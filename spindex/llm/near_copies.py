@@ -39,7 +39,7 @@ TOGETHER = 1000
 #: Bits of the filter that keeps rows without a cluster out of the shuffle.
 FILTER_BITS = 26
 #: Rows and n-grams of a block.
-BLOCK_ROWS, BLOCK_GRAMS = 4096, 4_000_000
+BLOCK_ROWS, BLOCK_GRAMS = 4096, 1_000_000
 
 
 class _Hashes(dict):
@@ -267,7 +267,8 @@ def _multiply(table: pa.Table) -> pa.Table:
 
 def _groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each document's ``doc_id, n, set_id``, and for each set the smallest ``doc_id`` of its component and its documents' number."""
-    tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), docs.rdd.getNumPartitions())
+    # A group of part names is sorted in memory, so there are more groups than partitions.
+    tasks = 4 * max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), docs.rdd.getNumPartitions())
     clusters = components(_candidates(docs, tasks)).select(F.col("node").alias("set_id"), "label")
     described = materialize(_described(docs, BitFilter(clusters.select("set_id"))))
     sets = described.where("grams IS NOT NULL")

@@ -58,3 +58,12 @@ def test_held_out_accuracy(spark):
     found = language.identify(docs.where(held).withColumns({"declared": none, "suffix": none, "host": none}), model)
     right, known = found.where("language_found != 'und'").agg(F.avg((F.col("lang") == F.col("language_found")).cast("int")), F.count("*")).first()
     assert right > 0.97 and known > 0.8 * found.count()
+
+
+def test_stage_keeps_columns_whatever_their_names(spark):
+    rows = [(k, t, name, "s", "h", 1.5, "l", "q", None) for name, texts in SENTENCES.items() for k, t in enumerate(texts * 4)]
+    docs = spark.createDataFrame([*rows, (90, None, "en", "s", "h", 1.5, "l", "q", None)],
+                                 "doc_id long, text string, lang string, source string, host string, p double, logs string, prior string, document int")
+    kept = language.known_language(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted(rows, key=repr)
