@@ -150,25 +150,31 @@ def identify(texts: DataFrame, model: Model, trust: float = 0.9, strength: float
             .drop("logs", "prior", "p"))
 
 
-def _evidence(docs: DataFrame) -> DataFrame:
-    """Documents as identify() needs them: their label is the declaration, their source the host."""
-    return docs.withColumns({"declared": F.col("lang"), "suffix": F.lit(None).cast("string"), "host": F.col("source")})
-
-
 def identify_documents(docs: DataFrame) -> DataFrame:
-    """Language of documents with ``text``, ``lang`` and ``source``; learned from their own labels."""
-    return identify(_evidence(docs), learn(docs.select("text", F.col("lang").alias("language"))))
+    """Language of documents with ``text``, ``lang`` and ``source``; learned from their own labels.
+
+    Their label is the declaration, their source the host. All columns but the
+    text come back inside ``document``, so none can clash with the evidence.
+    """
+    own = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
+    texts = docs.select(F.struct(*own).alias("document"), "text", F.col("lang").alias("declared"),
+                        F.lit(None).cast("string").alias("suffix"), F.col("source").alias("host"))
+    return identify(texts, learn(docs.select("text", F.col("lang").alias("language"))))
 
 
 def known_language(docs: DataFrame) -> DataFrame:
-    """The documents that are written in one of the corpus's languages, with their columns."""
-    return identify_documents(docs).where(F.col("language_found") != NONE).select(*[f"`{c}`" for c in docs.columns])
+    """The documents that are written in one of the corpus's languages, with their columns.
+
+    Null, empty and unreadable texts are in none and go; repeated rows stay.
+    """
+    found = identify_documents(docs).where(F.col("language_found") != NONE)
+    return found.select(*[F.col("text") if c == "text" else F.col("document")[c].alias(c) for c in docs.columns])
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language found for every document, and whether the corpus keeps it."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang", "source")
-    return identify_documents(docs).select("doc_id", F.col("language_found").alias("language"), "certainty",
+    return identify_documents(docs).select("document.doc_id", F.col("language_found").alias("language"), "certainty",
                                            F.coalesce(F.col("language_found") != NONE, F.lit(False)).alias("kept"))
 
 

@@ -56,7 +56,7 @@ def _record(first: Column) -> Column:
         F.lit(f"WARC/1.1{CRLF}"),
         line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         line("WARC-Record-ID", F.lit(_ID), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">")),
-        line("WARC-Date", F.date_format("captured", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")),
+        line("WARC-Date", F.date_format(F.to_utc_timestamp("captured", F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")),
         line("WARC-Target-URI", address),
         line("WARC-Payload-Digest", F.lit("sha1:"), F.col("digest")),
         line("WARC-Refers-To", F.lit(_ID), first.cast("string"), F.lit(">")),
