@@ -14,29 +14,42 @@ from spindex.llm import language, leaks, near_copies, packing, secrets
 from spindex.session import materialize
 
 
+#: Texts that a Python worker gets at a time; some are very long, and workers share an executor's memory.
+TEXTS_AT_ONCE = 1000
+
+
+def _in_small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_AT_ONCE)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are in none of the corpus's languages, or in no language."""
+    _in_small_batches(spark)
     return language.known_language(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
+    _in_small_batches(spark)
     return near_copies.without_copies(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, word for word or edited."""
+    _in_small_batches(spark)
     return leaks.without_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace passwords, keys and random strings in texts; every document stays."""
+    _in_small_batches(spark)
     hidden = docs.withColumn("text", secrets.masked(F.col("text"), secrets.vocabulary_path()))
     return hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else hidden
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents' tokens into training sequences."""
+    _in_small_batches(spark)
     return packing.pack(docs, packing.vocabulary_path())
 
 
