@@ -654,6 +654,8 @@ def test_rule_set_choice(spark):
     assert got == {1: ["l1"], 2: ["s1"], 3: ["s1"]}
     only_local = {r["qid"]: r["uids"] for r in winning_rule_from_sets(req, local).collect()}
     assert only_local == {1: ["l1"], 2: ["l1"], 3: ["l1"]}
+    for own, other, want in ((local, shared.limit(0), "l1"), (local.limit(0), shared, "s1")):  # an empty set gives way
+        assert {r["qid"]: r["uids"] for r in winning_rule_from_sets(req, own, other).collect()} == dict.fromkeys((1, 2, 3), [want])
 
 
 def test_top_k_is_the_same_beyond_the_group_limit_threshold(spark):
