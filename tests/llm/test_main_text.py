@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import html
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,6 +38,43 @@ def test_inline_markup_references_and_white_space():
     assert main_text.main_blocks(page(body)) == ["A & B", "One bold word and <tag> – café, next line.", "item one", "item two", "cell", "other"]
 
 
+@pytest.mark.parametrize("body, blocks", [
+    (f"<article><header class='entry-header'><h1>Headline</h1></header>{BODY}</article>", ["Headline", *STORY]),
+    (f"<article>{BODY}<div class='share-price'><h2>Price</h2><p>The share fell again, by a tenth, and then it rose.</p></div></article>",
+     [*STORY, "Price", "The share fell again, by a tenth, and then it rose."]),
+    (f"<article>{BODY}<div class='share-tools-v2'><span>Tell</span></div></article>", STORY),
+    (f"<article><p title=it's>It is so, isn't it?</p>{BODY}</article>", ["It is so, isn't it?", *STORY]),
+    (f"<article class='teaser'><p>Read on, there is more.</p></article><article>{BODY}</article><article class='teaser'><p>And more, of course.</p></article>", STORY),
+    (f"<article>{BODY}<a class='share-button' href='/s'>Share <b>this</b></a></article>", STORY),
+    (f"<article>{BODY}<section class='commentList'><article class='comment'><p>{'Me too, I say. ' * 50}</p></article></section></article>", STORY),
+    (f"<div class='post'><div class='post-header'><h1>Headline</h1></div>{BODY}</div><div class='siteFooter'>Address, and so on.</div>", ["Headline", *STORY]),
+])
+def test_other_layouts(body, blocks):
+    assert main_text.main_blocks(page(body)) == blocks
+
+
+def test_written_articles_are_read_back():
+    """Random articles, escaped and marked up, come back whole from among random furniture."""
+    draw = random.Random(5)
+    around = [MENU, FOOT, "<aside><p>News, and more news.</p></aside>", "<div id=cookie-notice><p>We use cookies, as all do.</p></div>",
+              "<form><p>Your name, please:</p></form>", "<!-- <p>x, y.</p> -->", "<script>if (a < b) c('<p>d</p>')</script>"]
+    for _ in range(300):
+        blocks = [" ".join(draw.choices(["a", "<b>", "&amp;", "it's", '"so",', "end.", "längere", "words"], k=draw.randint(1, 60))) for _ in range(draw.randint(1, 12))]
+        body = ""
+        for text in blocks:
+            tag = draw.choice(["p", "h2", "div", "blockquote", "pre"])
+            body += f"<{tag} title=\"a>b\">{html.escape(text).replace(' ', draw.choice([' ', '\n  ', '<i> </i>']))}</{tag}>" + draw.choice(["", "", *around])
+        holder = draw.choice(["article", "main"])
+        source = page("".join(draw.choices(around, k=3)) + f"<{holder}>{body}</{holder}>" + "".join(draw.choices(around, k=3)))
+        assert main_text.main_blocks(source) == blocks
+
+
+def test_deep_pages_take_linear_time():
+    """Paths are numbered, not copied: an element's cost doesn't grow with its depth."""
+    deep = main_text.Page("<div>a, b." * 20_000)
+    assert len(deep.blocks) == 20_000 and len(deep.above) == 20_001
+
+
 def test_odd_pages(spark):
     rows = [None, "", "   ", "<", "plain text only, no markup.", "<p>" * 3000 + "deep, deep text.", page(""), "<article><p>cut off, in the mid", "a < b, and b > c.", "<p title='a>b'>quoted, well.</p>"]
     got = [r[0] for r in spark.createDataFrame([(r,) for r in rows], "html string").select(main_text.main_text(F.col("html"))).collect()]
