@@ -9,6 +9,9 @@ wanted similarity:
   its n-grams into more parts than that, at least one part is the same in both.
   Rows that have a part in common are linked into clusters, and only rows of one
   cluster are multiplied.
+* A passage that many documents quote chains them into one large cluster. There,
+  rows of which too much is in no other row are left out, and the others are
+  linked anew.
 * A cluster is cut into blocks of rows ordered by size. Block pairs whose sizes
   differ too much are left out, and in the others overlaps are counted n-gram by
   n-gram, and pairs below the bound that their sizes give are discarded.
@@ -29,6 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindex.llm.graph import components
+from spindex.llm.words import Marks
 from spindex.session import materialize
 
 N, PERCENT = 5, 80
@@ -38,6 +42,8 @@ CHUNK = 1_000_000
 TOGETHER = 1000
 #: Bits of the filter that keeps rows without a cluster out of the shuffle.
 FILTER_BITS = 26
+#: Bits of the filter for n-grams that several rows have.
+SHARED_BITS = 27
 #: Rows and n-grams of a block.
 BLOCK_ROWS, BLOCK_GRAMS = 4096, 1_000_000
 
@@ -105,11 +111,13 @@ def _stars(names: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 def _candidates(docs: DataFrame, tasks: int) -> DataFrame:
-    """Edges ``a``, ``b`` that connect all sets with a part in common.
+    """Edges ``a``, ``b`` that connect all sets with a part in common; ``docs`` has one column, ``text`` or ``grams``.
 
     Each task links its own sets first and passes on one set for each name, so a
     part that many documents have makes as many rows as there are tasks.
     """
+    ready = docs.columns == ["grams"]
+
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pa.default_memory_pool().release_unused()  # of tasks that this worker ran before
         words, seen, held, size = _Hashes(), set(), [], 0
@@ -124,8 +132,8 @@ def _candidates(docs: DataFrame, tasks: int) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int32(), pa.binary(), pa.binary()))], ["task", "names", "sets"])
 
         for batch in batches:
-            for text in batch["text"]:
-                grams = ngram_set(text.as_py(), words)
+            for value in batch[0]:
+                grams = np.frombuffer(value.as_py(), np.uint64) if ready else ngram_set(value.as_py(), words)
                 name = _set_id(grams)
                 if not len(grams) or name in seen:
                     continue
@@ -149,7 +157,7 @@ def _candidates(docs: DataFrame, tasks: int) -> DataFrame:
         edges = np.concatenate([*edges, _stars(np.concatenate(names), np.concatenate(sets))[2]], axis=1)
         return pa.table({"a": edges[0], "b": edges[1]})
 
-    return docs.select("text").mapInArrow(link, "task int, names binary, sets binary").groupBy("task").applyInArrow(meet, "a long, b long")
+    return docs.mapInArrow(link, "task int, names binary, sets binary").groupBy("task").applyInArrow(meet, "a long, b long")
 
 
 class BitFilter:
@@ -193,6 +201,52 @@ def _described(docs: DataFrame, wanted: BitFilter) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, "doc_id long, n long, set_id long, grams binary")
 
 
+def _blocks_needed() -> Column:
+    return F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n") / BLOCK_GRAMS)).cast("int")
+
+
+def _shared_grams(sets: DataFrame, tasks: int) -> DataFrame:
+    """N-grams that more than one of the sets has: ``gram``. A task sends each n-gram of a batch twice at most."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (b.slice(at, TOGETHER) for b in batches for at in range(0, b.num_rows, TOGETHER)):
+            grams, n = np.unique(np.frombuffer(b"".join(part["grams"].to_pylist()), np.uint64), return_counts=True)
+            grams = np.repeat(grams, np.minimum(n, 2))
+            cuts = np.searchsorted((grams >> np.uint64(32)) * np.uint64(tasks) >> np.uint64(32), np.arange(tasks + 1))
+            rows = [(k, grams[a:b].tobytes()) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary())], ["task", "grams"])
+
+    def meet(table: pa.Table) -> pa.Table:
+        grams, n = np.unique(np.concatenate([np.frombuffer(g.as_py(), np.uint64) for g in table["grams"]]), return_counts=True)
+        return pa.table({"gram": grams[n > 1].view(np.int64)})
+
+    return sets.select("grams").mapInArrow(deal, "task int, grams binary").groupBy("task").applyInArrow(meet, "gram long")
+
+
+def _mostly_shared(sets: DataFrame, tasks: int) -> DataFrame:
+    """``grams`` of those distinct sets that other ones can be similar to: enough of their n-grams is in some other set."""
+    marks = Marks(_shared_grams(sets, tasks), SHARED_BITS)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (b.slice(at, TOGETHER) for b in batches for at in range(0, b.num_rows, TOGETHER)):
+            own = [np.frombuffer(g.as_py(), np.uint64) for g in part["grams"]]
+            alone = [int((~marks.has(g)).sum()) * 100 > len(g) * (100 - PERCENT) for g in own]
+            yield part.filter(pa.array([not a for a in alone], pa.bool_()))
+
+    return sets.select("grams").mapInArrow(keep, "grams binary")
+
+
+def _without_chains(sets: DataFrame, sizes: DataFrame, tasks: int) -> DataFrame:
+    """``sizes`` (``set_id``, ``n``, ``label``) with clusters of more than one block linked anew, without sets that have no similar one."""
+    sizes = materialize(sizes)
+    crowded = materialize(sizes.groupBy("label").agg(_blocks_needed().alias("blocks")).where("blocks > 1").select("label"))
+    if crowded.isEmpty():
+        return sizes
+    inside = sizes.join(crowded, "label", "left_semi").select("set_id")
+    distinct = materialize(sets.select("set_id", "grams").join(inside, "set_id", "left_semi").dropDuplicates(["set_id"]).select("grams"))
+    anew = components(_candidates(_mostly_shared(distinct, tasks), tasks)).select(F.col("node").alias("set_id"), "label")
+    return sizes.join(crowded, "label", "left_anti").select("set_id", "n", "label").unionByName(sizes.drop("label").join(anew, "set_id"))
+
+
 def _blocks(sizes: DataFrame) -> DataFrame:
     """Deal the sets of each cluster (``set_id``, ``n``, ``label``) to ``task``s, so that any two that can be similar meet in one.
 
@@ -201,14 +255,13 @@ def _blocks(sizes: DataFrame) -> DataFrame:
     adjacent ones, and each pair of blocks from such classes is a task.
     """
     members = materialize(sizes.withColumn("class", F.floor(F.log("n") / log(1.01 * 100 / PERCENT))))
-    need = lambda: F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n") / BLOCK_GRAMS)).cast("int")
-    whole = materialize(members.groupBy("label").agg(need().alias("blocks"), F.count("*").alias("rows"), F.sum("n").alias("grams")))
+    whole = materialize(members.groupBy("label").agg(_blocks_needed().alias("blocks"), F.count("*").alias("rows"), F.sum("n").alias("grams")))
     total = whole.where("blocks = 1").agg(F.sum("rows"), F.sum("grams")).first()
     tasks = int(max((total[0] or 0) / BLOCK_ROWS, (total[1] or 0) / BLOCK_GRAMS)) + 1
     small = (members.join(whole.where("blocks = 1").select("label"), "label")
              .select("set_id", F.concat(F.lit("all "), F.pmod(F.xxhash64("label"), F.lit(tasks))).alias("task"), F.lit(0).alias("side")))
 
-    classes = materialize(members.join(whole.where("blocks > 1").select("label"), "label").groupBy("label", "class").agg(need().alias("blocks")))
+    classes = materialize(members.join(whole.where("blocks > 1").select("label"), "label").groupBy("label", "class").agg(_blocks_needed().alias("blocks")))
     above = classes.select("label", (F.col("class") - 1).alias("class"), F.col("blocks").alias("above"))
     below = classes.select("label", (F.col("class") + 1).alias("class"), F.col("blocks").alias("below"))
     counts = classes.join(above, ["label", "class"], "left").join(below, ["label", "class"], "left").na.fill(0)
@@ -269,10 +322,11 @@ def _groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each document's ``doc_id, n, set_id``, and for each set the smallest ``doc_id`` of its component and its documents' number."""
     # A group of part names is sorted in memory, so there are more groups than partitions.
     tasks = 4 * max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), docs.rdd.getNumPartitions())
-    clusters = components(_candidates(docs, tasks)).select(F.col("node").alias("set_id"), "label")
+    clusters = components(_candidates(docs.select("text"), tasks)).select(F.col("node").alias("set_id"), "label")
     described = materialize(_described(docs, BitFilter(clusters.select("set_id"))))
     sets = described.where("grams IS NOT NULL")
-    blocks = _blocks(sets.groupBy("set_id").agg(F.first("n").alias("n")).join(clusters, "set_id"))
+    sizes = sets.groupBy("set_id").agg(F.first("n").alias("n")).join(clusters, "set_id")
+    blocks = _blocks(_without_chains(sets, sizes, tasks))
     links = sets.select("set_id", "grams").join(blocks, "set_id").groupBy("task").applyInArrow(_multiply, "a long, b long")
     label = components(links).select(F.col("node").alias("set_id"), "label")
     members = materialize(described.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("docs"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+
 from spindex.llm import near_copies
 from spindex.llm.graph import components
 
@@ -92,3 +94,15 @@ def test_components_of_chains_and_stars(spark):
     for node, label in found.collect():
         groups.setdefault(label, set()).add(node)
     assert sorted(map(sorted, groups.values())) == [list(range(61)), list(range(100, 160)), [300, 301]]
+
+
+def test_only_sets_with_a_possible_copy_stay_in_a_cluster_that_a_passage_chains(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK_ROWS", 3)
+    rng = np.random.default_rng(4)
+    grams = lambda n: rng.integers(0, 2**64, n, dtype=np.uint64)
+    passage, text = grams(60), grams(300)
+    found = [np.unique(np.append(passage, grams(300))) for _ in range(30)] + [np.unique(text[:295]), np.unique(text[5:])]
+    ids = [near_copies._set_id(g) for g in found]
+    sets = spark.createDataFrame([(i, len(g), g.tobytes()) for i, g in zip(ids, found)] * 2, "set_id long, n long, grams binary")
+    sizes = spark.createDataFrame([(i, len(g), 7) for i, g in zip(ids, found)], "set_id long, n long, label long")
+    assert {r["set_id"] for r in near_copies._without_chains(sets, sizes, 4).collect()} == set(ids[-2:])
