@@ -5,7 +5,10 @@ from __future__ import annotations
 import math
 import random
 
+from pyspark.sql import functions as F
+
 from spindex.operators import ranked_blocks as RB
+from spindex.operators import row_blocks as B
 
 
 def plain(queries, rows, weights, k, boost=lambda numbers, number: 0.0):
@@ -39,3 +42,13 @@ def test_best_rows_equal_plain_loop_for_all_block_sizes(spark):
         for size in (RB.ROWS, 17):
             got = RB.best_rows(asked, held, [5.0, 1.0], 7, boost, block_rows=size)
             assert {(r["id"], r["rank"], r["uid"], round(r["score"], 6)) for r in got.collect()} == want
+
+
+def test_a_block_returns_no_more_rows_than_asked_for(spark):
+    rows = spark.createDataFrame([(f"u{k:03}", ["a=1"], [], [], k // 2 if k else None) for k in range(90)],
+                                 "uid string, keys array<string>, numbers array<bigint>, facets array<string>, at bigint")
+    clause = F.array(B.holds(F.array(F.lit("a=1"))))
+    none = F.array().cast("array<string>")
+    asked = spark.range(3).select("id", clause.alias("clauses"), F.array().cast(f"array<{B.PART}>").alias("parts"), none.alias("facets"), F.lit(4).alias("size"))
+    assert sorted((r["id"], r["uid"]) for r in B.latest_matches(asked, rows).collect()) == [(k, f"u{n:03}") for k in range(3) for n in (86, 87, 88, 89)]
+    assert B.latest_matches(asked, rows, block_rows=30).count() == 3 * 3 * 4
