@@ -201,6 +201,17 @@ def _described(docs: DataFrame, wanted: BitFilter) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, "doc_id long, n long, set_id long, grams binary")
 
 
+def _maybe_among(sets: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``sets`` whose ``set_id`` may be among the ids, told where they are, so that a join shuffles few others."""
+    marks = Marks(ids, FILTER_BITS)
+
+    @F.pandas_udf("boolean")
+    def listed(names: pd.Series) -> pd.Series:
+        return pd.Series(marks.has(names.to_numpy(np.int64).view(np.uint64)))
+
+    return sets.where(listed("set_id"))
+
+
 def _blocks_needed() -> Column:
     return F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n") / BLOCK_GRAMS)).cast("int")
 
@@ -241,8 +252,8 @@ def _without_chains(sets: DataFrame, sizes: DataFrame, tasks: int) -> DataFrame:
     crowded = materialize(sizes.groupBy("label").agg(_blocks_needed().alias("blocks")).where("blocks > 1").select("label"))
     if crowded.isEmpty():
         return sizes
-    inside = sizes.join(crowded, "label", "left_semi").select("set_id")
-    distinct = materialize(sets.select("set_id", "grams").join(inside, "set_id", "left_semi").dropDuplicates(["set_id"]).select("grams"))
+    inside = materialize(sizes.join(crowded, "label", "left_semi").select("set_id"))
+    distinct = materialize(_maybe_among(sets.select("set_id", "grams"), inside).join(inside, "set_id", "left_semi").dropDuplicates(["set_id"]).select("grams"))
     anew = components(_candidates(_mostly_shared(distinct, tasks), tasks)).select(F.col("node").alias("set_id"), "label")
     return sizes.join(crowded, "label", "left_anti").select("set_id", "n", "label").unionByName(sizes.drop("label").join(anew, "set_id"))
 
@@ -326,8 +337,8 @@ def _groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     described = materialize(_described(docs, BitFilter(clusters.select("set_id"))))
     sets = described.where("grams IS NOT NULL")
     sizes = sets.groupBy("set_id").agg(F.first("n").alias("n")).join(clusters, "set_id")
-    blocks = _blocks(_without_chains(sets, sizes, tasks))
-    links = sets.select("set_id", "grams").join(blocks, "set_id").groupBy("task").applyInArrow(_multiply, "a long, b long")
+    sizes = materialize(_without_chains(sets, sizes, tasks))
+    links = _maybe_among(sets.select("set_id", "grams"), sizes.select("set_id")).join(_blocks(sizes), "set_id").groupBy("task").applyInArrow(_multiply, "a long, b long")
     label = components(links).select(F.col("node").alias("set_id"), "label")
     members = materialize(described.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("docs"))
                           .join(label, "set_id", "left").withColumn("label", F.coalesce("label", "set_id")))

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from spindex.llm import near_copies
 from spindex.llm.graph import components
@@ -106,3 +107,12 @@ def test_only_sets_with_a_possible_copy_stay_in_a_cluster_that_a_passage_chains(
     sets = spark.createDataFrame([(i, len(g), g.tobytes()) for i, g in zip(ids, found)] * 2, "set_id long, n long, grams binary")
     sizes = spark.createDataFrame([(i, len(g), 7) for i, g in zip(ids, found)], "set_id long, n long, label long")
     assert {r["set_id"] for r in near_copies._without_chains(sets, sizes, 4).collect()} == set(ids[-2:])
+
+
+def test_sets_that_are_not_wanted_are_dropped_before_any_shuffle(spark, capsys):
+    sets = spark.range(10_000).select("id", F.xxhash64("id").alias("set_id"))
+    kept = near_copies._maybe_among(sets, sets.where("id < 10").select("set_id"))
+    kept.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    ids = {r["id"] for r in kept.collect()}
+    assert ids >= set(range(10)) and len(ids) < 20
