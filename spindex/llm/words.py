@@ -115,16 +115,19 @@ def kept_words(text: Column, starts: Column, ends: Column) -> Column:
 
     Ranges may overlap; a null list has none.
     """
-    @F.pandas_udf("n_words long, n_removed long, kept_sha256 string")
-    def keep(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text, low, high in zip(texts, starts, ends):
-            words = (text or "").encode(errors="surrogatepass").split()
-            n = len(words)
-            if low is not None and len(low):
-                change = np.bincount(low, minlength=n + 1) - np.bincount(high, minlength=n + 1)
-                words = [words[k] for k in np.flatnonzero(np.cumsum(change[:n]) == 0)]
-            rows.append((n, n - len(words), hashlib.sha256(b" ".join(words)).hexdigest()))
-        return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_sha256"])
+    @F.arrow_udf("n_words long, n_removed long, kept_sha256 string")
+    def keep(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        pa.default_memory_pool().release_unused()  # of tasks that this worker ran before
+        for texts, starts, ends in batches:
+            rows = []
+            for text, low, high in zip(texts, starts, ends):
+                words = (text.as_py() or "").encode(errors="surrogatepass").split()
+                n, low = len(words), low.as_py()
+                if low:
+                    change = np.bincount(low, minlength=n + 1) - np.bincount(high.as_py(), minlength=n + 1)
+                    words = [words[k] for k in np.flatnonzero(np.cumsum(change[:n]) == 0)]
+                rows.append((n, n - len(words), hashlib.sha256(b" ".join(words)).hexdigest()))
+            columns = [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.string()))]
+            yield pa.StructArray.from_arrays(columns, ["n_words", "n_removed", "kept_sha256"])
 
     return keep(text, starts, ends)
